@@ -211,3 +211,138 @@ def saved_counts_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_merge_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, n``: saved totals (each record once) plus fresh counts of ``text_lines``."""
     return W.merge_counts(saved_counts_once(spark, tables_dir), word_count(spark, tables_dir))
+
+
+# DuckDB statements of what the reports above return, over views named like the
+# tables.  The tests run them next to the Spark plans and compare the rows.
+_WS = r"\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_ASCII = r"\x{9}-\x{d}\x{20}"
+
+CLEAN_TEXT_LINES_SQL = rf"""
+clean AS (
+  SELECT * REPLACE (regexp_replace(
+      CASE WHEN byte_offset = 0 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END,
+      '\r$', '') AS line)
+  FROM text_lines WHERE line IS NOT NULL),
+tokens AS (SELECT *, unnest(regexp_extract_all(line, '[^{_WS}]+')) AS word FROM clean),
+wc AS (SELECT word, count(*)::BIGINT AS n FROM tokens GROUP BY word)"""
+
+SPLIT_TOKENS_SQL = rf"""CASE WHEN line = '' OR regexp_matches(line, '^[{_ASCII}]+[^{_ASCII}]')
+  THEN list_prepend('', regexp_extract_all(line, '[^{_ASCII}]+'))
+  ELSE regexp_extract_all(line, '[^{_ASCII}]+') END"""
+
+SCAN_LINES_SQL = f"WITH {CLEAN_TEXT_LINES_SQL} SELECT line_id, line FROM clean"
+
+SCAN_LINES_POSITIONED_SQL = f"""WITH {CLEAN_TEXT_LINES_SQL}
+SELECT row_number() OVER (ORDER BY file_path, byte_offset, line_id) AS ordinal,
+       file_path, byte_offset, line_id, line FROM clean"""
+
+TOKENIZE_WORDS_SQL = f"""WITH {CLEAN_TEXT_LINES_SQL},
+arr AS (SELECT line_id, regexp_extract_all(line, '[^{_WS}]+') AS t FROM clean)
+SELECT line_id, generate_subscripts(t, 1)::INT AS pos, unnest(t) AS word FROM arr"""
+
+TOKENIZE_SPLIT_SQL = f"""WITH {CLEAN_TEXT_LINES_SQL},
+arr AS (SELECT line_id, {SPLIT_TOKENS_SQL} AS t FROM clean)
+SELECT line_id, generate_subscripts(t, 1)::INT AS pos, unnest(t) AS word FROM arr"""
+
+WORD_COUNT_SQL = f"WITH {CLEAN_TEXT_LINES_SQL} SELECT word, n FROM wc"
+
+WORD_COUNT_SPLIT_SQL = f"""WITH {CLEAN_TEXT_LINES_SQL},
+st AS (SELECT unnest({SPLIT_TOKENS_SQL}) AS word FROM clean)
+SELECT word, count(*)::BIGINT AS n FROM st GROUP BY word"""
+
+SORT_BY_KEY_SQL = f"""WITH {CLEAN_TEXT_LINES_SQL}
+SELECT row_number() OVER (ORDER BY word) AS ordinal, word, n FROM wc"""
+
+TOP_WORDS_SQL = f"""WITH {CLEAN_TEXT_LINES_SQL}
+SELECT (row_number() OVER (ORDER BY n DESC, word))::INT AS rank, word, n FROM wc
+ORDER BY n DESC, word LIMIT 100"""
+
+WORD_COUNT_BY_SOURCE_SQL = f"""WITH {CLEAN_TEXT_LINES_SQL}
+SELECT source, word, count(*)::BIGINT AS n FROM tokens GROUP BY source, word"""
+
+TOP_WORDS_BY_SOURCE_SQL = f"""WITH {CLEAN_TEXT_LINES_SQL},
+ws AS (SELECT source, word, count(*)::BIGINT AS n FROM tokens GROUP BY source, word)
+SELECT source, (row_number() OVER (PARTITION BY source ORDER BY n DESC, word))::INT AS rank, word, n
+FROM ws QUALIFY rank <= 10"""
+
+WORD_COUNT_BY_DAY_SQL = f"""WITH {CLEAN_TEXT_LINES_SQL}
+SELECT CAST(file_time AS DATE) AS day, word, count(*)::BIGINT AS n
+FROM tokens WHERE file_time IS NOT NULL GROUP BY 1, 2"""
+
+CASE_VARIANT_WORDS_SQL = f"""WITH {CLEAN_TEXT_LINES_SQL}
+SELECT lower(word) AS folded, word, n FROM wc
+QUALIFY count(*) OVER (PARTITION BY lower(word)) > 1"""
+
+REPEATED_LINES_SQL = f"""WITH {CLEAN_TEXT_LINES_SQL},
+s AS (SELECT regexp_replace(line, '^[{_WS}]+|[{_WS}]+$', '', 'g') AS line, file_path FROM clean)
+SELECT line, count(*)::BIGINT AS n, count(DISTINCT file_path)::BIGINT AS files
+FROM s WHERE line <> '' GROUP BY line HAVING count(*) >= 5"""
+
+WORD_FILE_FREQUENCY_SQL = f"""WITH {CLEAN_TEXT_LINES_SQL}
+SELECT word, count(DISTINCT file_path)::BIGINT AS files, count(DISTINCT line_id)::BIGINT AS lines,
+       count(*)::BIGINT AS n FROM tokens GROUP BY word"""
+
+TOKENIZER_DIALECT_DIFF_SQL = f"""WITH {CLEAN_TEXT_LINES_SQL},
+st AS (SELECT unnest({SPLIT_TOKENS_SQL}) AS word FROM clean),
+sc AS (SELECT word, count(*)::BIGINT AS n FROM st GROUP BY word)
+SELECT coalesce(sc.word, wc.word) AS word, coalesce(sc.n, 0)::BIGINT AS n_split,
+       coalesce(wc.n, 0)::BIGINT AS n_words
+FROM sc FULL OUTER JOIN wc ON sc.word = wc.word
+WHERE coalesce(sc.n, 0) <> coalesce(wc.n, 0)"""
+
+WORD_ANAGRAM_GROUPS_SQL = f"""WITH {CLEAN_TEXT_LINES_SQL},
+sig AS (SELECT array_to_string(list_sort(string_split(lower(word), '')), '') AS signature, word, n FROM wc)
+SELECT signature, string_agg(word, ', ' ORDER BY word) AS words, count(*)::BIGINT AS n_words,
+       sum(n)::BIGINT AS n
+FROM sig GROUP BY signature HAVING count(*) >= 2"""
+
+LINE_TOKEN_STATS_SQL = rf"""WITH base AS (
+  SELECT source, line, regexp_replace(
+      CASE WHEN byte_offset = 0 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END,
+      '\r$', '') AS cl
+  FROM text_lines),
+per AS (SELECT source, line, cl,
+  CASE WHEN line IS NULL THEN 0 ELSE len(regexp_extract_all(cl, '[^{_WS}]+')) END AS ntok FROM base),
+dw AS (SELECT source, count(DISTINCT w)::BIGINT AS d FROM
+  (SELECT source, unnest(regexp_extract_all(cl, '[^{_WS}]+')) AS w FROM base WHERE line IS NOT NULL)
+  GROUP BY source),
+st AS (SELECT source, count(*)::BIGINT AS rows,
+  count(*) FILTER (WHERE line IS NOT NULL AND ntok = 0)::BIGINT AS blank,
+  sum(ntok)::BIGINT AS tokens, max(ntok)::BIGINT AS max_tokens FROM per GROUP BY source)
+SELECT st.source, rows, blank, tokens, coalesce(d, 0)::BIGINT AS distinct_words, max_tokens
+FROM st LEFT JOIN dw ON st.source IS NOT DISTINCT FROM dw.source"""
+
+FILE_ENCODING_REPORT_SQL = rf"""WITH pos AS (
+  SELECT file_path, byte_offset, count(*) AS rows,
+    coalesce(bool_or(line IS NULL), false) AS is_null,
+    coalesce(bool_or(ends_with(line, chr(13))), false) AS is_crlf,
+    coalesce(bool_or(line IS NOT NULL AND NOT regexp_matches(regexp_replace(
+      CASE WHEN byte_offset = 0 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END,
+      '\r$', ''), '[^{_WS}]')), false) AS is_blank,
+    coalesce(bool_or(byte_offset = 0 AND starts_with(line, chr(65279))), false) AS bom
+  FROM text_lines GROUP BY file_path, byte_offset)
+SELECT file_path, count(*)::BIGINT AS lines, count(*) FILTER (WHERE is_null)::BIGINT AS null_lines,
+  count(*) FILTER (WHERE is_crlf)::BIGINT AS crlf_lines, count(*) FILTER (WHERE is_blank)::BIGINT AS blank_lines,
+  bool_or(bom) AS has_bom, max(rows)::BIGINT AS copies
+FROM pos GROUP BY file_path"""
+
+DEDUPE_REDELIVERED_FILES_SQL = """SELECT * FROM text_lines
+QUALIFY row_number() OVER (PARTITION BY file_path, byte_offset ORDER BY ingested_at, line_id) = 1"""
+
+_TALLY = r"^([^\t]*)\t([+-]?[0-9]+)$"
+
+MERGE_COUNTS_SQL = f"""SELECT regexp_extract(line, '{_TALLY}', 1) AS word,
+  sum(CAST(regexp_extract(line, '{_TALLY}', 2) AS BIGINT))::BIGINT AS n
+FROM tally_lines WHERE regexp_matches(line, '{_TALLY}') GROUP BY 1"""
+
+TALLY_LINE_REJECTS_SQL = f"""SELECT tally_id, file_path, line_no, line,
+  CASE WHEN line = '' THEN 'blank' WHEN NOT contains(line, chr(9)) THEN 'no_tab' ELSE 'bad_count' END AS reason
+FROM tally_lines WHERE NOT regexp_matches(line, '{_TALLY}')"""
+
+WORD_COUNT_MERGE_TOTALS_SQL = f"""WITH {CLEAN_TEXT_LINES_SQL},
+once AS (SELECT * FROM tally_lines QUALIFY row_number() OVER (PARTITION BY tally_id ORDER BY file_path, line_no) = 1),
+saved AS (SELECT regexp_extract(line, '{_TALLY}', 1) AS word,
+  sum(CAST(regexp_extract(line, '{_TALLY}', 2) AS BIGINT)) AS n
+  FROM once WHERE regexp_matches(line, '{_TALLY}') GROUP BY 1)
+SELECT word, sum(n)::BIGINT AS n FROM (SELECT * FROM saved UNION ALL SELECT * FROM wc) GROUP BY word"""
