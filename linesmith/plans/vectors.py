@@ -271,3 +271,177 @@ def approx_knn_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
 def distance_within_radius(spark: SparkSession, tables_dir: str, radius: float = 1.5) -> DataFrame:
     """``query_id, row_id, label, distance`` for valid rows within ``radius`` of each query."""
     return N.within_radius(valid_rows(spark, tables_dir), query_points(spark, tables_dir), radius)
+
+
+# DuckDB statements of what the reports above return, over views named like the
+# tables.  The tests run them next to the Spark plans and compare the rows.
+_WS = r"\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_DEC = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_NUM = rf"^[{_WS}]*({_DEC}|[+-]?(?i:infinity|inf|nan))[{_WS}]*$"
+_STRICT = rf"^[{_WS}]*({_DEC})[{_WS}]*$"
+
+
+def _parse_sql(cell: str, pattern: str = _NUM) -> str:
+    return f"CASE WHEN regexp_matches({cell}, '{pattern}') THEN TRY_CAST(regexp_extract({cell}, '{pattern}', 1) AS DOUBLE) END"
+
+
+VECTOR_ROWS_SQL = rf"""
+vclean AS (
+  SELECT *, regexp_replace(
+      CASE WHEN byte_offset = 0 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END,
+      '\r$', '') AS l
+  FROM vector_lines WHERE line IS NOT NULL),
+trimmed AS (SELECT *, regexp_replace(l, '^[{_WS}]+|[{_WS}]+$', '', 'g') AS t FROM vclean),
+csv AS (SELECT *, CASE WHEN t = '' THEN []::VARCHAR[] ELSE list_transform(
+    regexp_extract_all(',' || t, ',("(?:[^"]|"")*"|[^,]*)', 1),
+    lambda c: CASE WHEN regexp_matches(c, '^"(?:[^"]|"")*"$') THEN replace(c[2:-2], '""', '"') ELSE c END) END AS f
+  FROM trimmed),
+parsed AS (SELECT *, f[1] AS label, list_transform(f[2:], lambda c: {_parse_sql('c')}) AS v FROM csv),
+accepted AS (SELECT * FROM parsed WHERE len(f) >= 2 AND list_bool_and(list_transform(v, lambda x: x IS NOT NULL))),
+cells AS (SELECT row_id, 'feature' || generate_subscripts(f[2:], 1) AS feature, unnest(f[2:]) AS cell FROM csv),
+goodcells AS (SELECT feature, {_parse_sql('cell')} AS value FROM cells),
+means_now AS (SELECT feature, avg(value) AS mean FROM goodcells WHERE value IS NOT NULL GROUP BY feature),
+once AS (SELECT * FROM accepted WHERE label <> ''
+  QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingested_at, file_path, byte_offset) = 1)"""
+
+
+def _distance_sql(v: str, q: str) -> str:
+    return (
+        f"sqrt(list_sum(list_transform(range(1, least(len({v}), len({q})) + 1),"
+        f" lambda i: ({v}[i] - {q}[i]) * ({v}[i] - {q}[i]))))"
+    )
+
+
+def _means_sql(file_path: str) -> str:
+    return rf"""(SELECT split_part(regexp_replace(line, '\r$', ''), chr(9), 1) AS feature,
+    arg_max(TRY_CAST(regexp_extract(split_part(regexp_replace(line, '\r$', ''), chr(9), 2), '{_STRICT}', 1) AS DOUBLE), line_no) AS mean
+  FROM means_files WHERE file_path = '{file_path}' AND len(string_split(regexp_replace(line, '\r$', ''), chr(9))) = 2
+  GROUP BY 1)"""
+
+
+LOAD_VECTORS_LENIENT_SQL = f"WITH {VECTOR_ROWS_SQL} SELECT row_id, label, v AS features FROM accepted"
+
+VECTOR_QUARANTINE_SQL = LOAD_VECTORS_LENIENT_SQL
+
+REJECTED_RECORDS_SQL = f"""WITH {VECTOR_ROWS_SQL},
+bad AS (SELECT row_id, line, 'feature' || generate_subscripts(f[2:], 1) AS feature, unnest(f[2:]) AS cell FROM csv)
+SELECT row_id, line, feature, cell, 'bad_number' AS reason FROM bad WHERE {_parse_sql('cell')} IS NULL
+UNION ALL
+SELECT row_id, line, NULL, NULL, 'no_features' FROM csv WHERE len(f) <= 1"""
+
+DEDUPE_VECTOR_ROWS_SQL = """SELECT row_id, file_path, byte_offset, line, ingested_at FROM vector_lines
+QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingested_at, file_path, byte_offset) = 1"""
+
+UNPIVOT_FEATURES_SQL = f"WITH {VECTOR_ROWS_SQL} SELECT row_id, feature, cell FROM cells"
+
+RESTORE_INPUT_ORDER_SQL = """SELECT row_number() OVER (ORDER BY file_path, byte_offset) AS ordinal, row_id, line
+FROM vector_lines"""
+
+DISTANCE_TO_QUERY_SQL = f"""WITH {VECTOR_ROWS_SQL}
+SELECT row_id, label, {_distance_sql('v', '[2.0, 3.0]')} AS distance FROM accepted"""
+
+DISTANCE_RANKING_SQL = f"""WITH {VECTOR_ROWS_SQL},
+s AS (SELECT label, {_distance_sql('v', '[2.0, 3.0]')} AS distance FROM accepted WHERE label <> '')
+SELECT row_number() OVER (ORDER BY distance, label) AS rank, label, distance FROM s"""
+
+FEATURE_MEANS_SQL = f"WITH {VECTOR_ROWS_SQL} SELECT feature, mean FROM means_now"
+
+FEATURE_COVERAGE_SQL = f"""WITH {VECTOR_ROWS_SQL}
+SELECT feature, count(value)::BIGINT AS good, count(*) FILTER (WHERE value IS NULL)::BIGINT AS bad,
+  min(value) AS min_value, max(value) AS max_value, avg(value) AS mean
+FROM goodcells GROUP BY feature"""
+
+LOAD_MEANS_SQL = f"SELECT * FROM {_means_sql(DEFAULT_MEANS)}"
+
+MEANS_FILE_CHECK_SQL = rf"""WITH m AS (SELECT *, regexp_replace(line, '\r$', '') AS t FROM means_files),
+p AS (SELECT *, string_split(t, chr(9)) AS f FROM m),
+k AS (SELECT *, CASE WHEN len(f) = 2 THEN f[1] END AS key FROM p)
+SELECT means_line_id, file_path, line_no, line, CASE
+  WHEN t = '' THEN 'blank'
+  WHEN len(f) <> 2 THEN 'bad_fields'
+  WHEN NOT regexp_matches(f[2], '{_STRICT}') THEN 'bad_number'
+  WHEN NOT regexp_matches(f[1], '^feature[1-9][0-9]*$') THEN 'unknown_key'
+  WHEN EXISTS (SELECT 1 FROM k k2 WHERE k2.file_path = k.file_path AND k2.key = k.key AND k2.line_no > k.line_no)
+    THEN 'overridden' END AS reason
+FROM k WHERE reason IS NOT NULL"""
+
+MEANS_DRIFT_SQL = f"""WITH {VECTOR_ROWS_SQL}, saved AS {_means_sql(DEFAULT_MEANS)}
+SELECT coalesce(saved.feature, means_now.feature) AS feature, saved.mean AS saved, means_now.mean AS current,
+  means_now.mean - saved.mean AS diff
+FROM saved FULL OUTER JOIN means_now ON saved.feature = means_now.feature"""
+
+FEATURES_WITHOUT_MEAN_SQL = f"""WITH {VECTOR_ROWS_SQL}, m AS {_means_sql(LEGACY_MEANS)}
+SELECT feature, count(*)::BIGINT AS n FROM cells WHERE feature NOT IN (SELECT feature FROM m) GROUP BY feature"""
+
+CENTER_KEEP_MISSING_SQL = f"""WITH {VECTOR_ROWS_SQL}, m AS {_means_sql(PARTIAL_MEANS)},
+mm AS (SELECT map_from_entries(list((feature, mean))) AS mp FROM m)
+SELECT row_id, label, list_transform(v, lambda x, i: x - coalesce(mp['feature' || i], 0.0)) AS features
+FROM accepted, mm"""
+
+LABEL_COUNTS_SQL = f"""WITH {VECTOR_ROWS_SQL}
+SELECT label, count(*)::BIGINT AS n, count(*) / sum(count(*)) OVER () AS share FROM accepted GROUP BY label"""
+
+VECTOR_WIDTH_PROFILE_SQL = f"""WITH {VECTOR_ROWS_SQL}
+SELECT greatest(len(f) - 1, 0)::BIGINT AS features, count(*)::BIGINT AS rows,
+  count(*) FILTER (WHERE coalesce(list_bool_and(list_transform(v, lambda x: x IS NOT NULL)), true))::BIGINT AS valid_rows
+FROM parsed GROUP BY 1"""
+
+CLASS_CENTROIDS_SQL = f"""WITH {VECTOR_ROWS_SQL},
+c AS (SELECT label, 'feature' || generate_subscripts(v, 1) AS feature, unnest(v) AS value FROM accepted)
+SELECT label, feature, avg(value) AS mean, count(*)::BIGINT AS n FROM c GROUP BY label, feature"""
+
+NEAREST_CENTROID_CLASSIFY_SQL = f"""WITH {VECTOR_ROWS_SQL},
+c AS (SELECT label, 'feature' || generate_subscripts(v, 1) AS feature, unnest(v) AS value FROM accepted),
+cent AS (SELECT label, feature, avg(value) AS mean FROM c GROUP BY label, feature),
+q AS (SELECT query_id, 'feature' || generate_subscripts(coords, 1) AS feature, unnest(coords) AS x FROM query_points),
+d AS (SELECT query_id, label, sqrt(sum((x - mean) * (x - mean))) AS distance
+  FROM q JOIN cent USING (feature) GROUP BY query_id, label)
+SELECT query_id, label AS predicted, distance FROM d
+QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY distance, label) = 1"""
+
+KNN_TOP_K_PER_QUERY_SQL = f"""WITH {VECTOR_ROWS_SQL},
+pairs AS (SELECT query_id, row_id, label, {_distance_sql('v', 'coords')} AS distance FROM once, query_points)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY distance, row_id))::INT AS rank,
+  row_id, label, distance FROM pairs QUALIFY rank <= 5"""
+
+KNN_CLASSIFY_QUERIES_SQL = f"""WITH nn AS ({KNN_TOP_K_PER_QUERY_SQL}),
+votes AS (SELECT query_id, label, count(*)::INT AS votes, min(distance) AS nearest FROM nn GROUP BY query_id, label)
+SELECT query_id, label AS predicted, votes FROM votes
+QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY votes DESC, nearest, label) = 1"""
+
+DISTANCE_WITHIN_RADIUS_SQL = f"""WITH {VECTOR_ROWS_SQL},
+pairs AS (SELECT query_id, row_id, label, {_distance_sql('v', 'coords')} AS distance FROM once, query_points)
+SELECT query_id, row_id, label, distance FROM pairs WHERE distance <= 1.5"""
+
+_UNTRIMMED_ROWS_SQL = rf"""
+rows_csv AS (SELECT *, CASE WHEN l = '' THEN []::VARCHAR[] ELSE list_transform(
+    regexp_extract_all(',' || l, ',("(?:[^"]|"")*"|[^,]*)', 1),
+    lambda c: CASE WHEN regexp_matches(c, '^"(?:[^"]|"")*"$') THEN replace(c[2:-2], '""', '"') ELSE c END) END AS rf
+  FROM vclean),
+rows_parsed AS (SELECT *, rf[1] AS rlabel, list_transform(rf[2:], lambda c: {_parse_sql('c')}) AS rv FROM rows_csv),
+rows_kept AS (SELECT * FROM rows_parsed
+  WHERE len(rf) >= 1 AND coalesce(list_bool_and(list_transform(rv, lambda x: x IS NOT NULL)), true))"""
+
+_STRICT_ROWS_SQL = rf"""
+strict_split AS (SELECT *, string_split(regexp_replace(l, ',+$', ''), ',') AS sf FROM vclean),
+strict_vals AS (SELECT *, sf[1] AS slabel, list_transform(sf[2:], lambda c: {_parse_sql('c', _STRICT)}) AS sv FROM strict_split),
+strict_rows AS (SELECT *, CASE WHEN list_position(list_transform(sv, lambda x: x IS NULL), true) IS NULL THEN sv
+  ELSE sv[1:list_position(list_transform(sv, lambda x: x IS NULL), true) - 1] END AS sp FROM strict_vals)"""
+
+MEAN_CENTER_SQL = f"""WITH {VECTOR_ROWS_SQL}, {_UNTRIMMED_ROWS_SQL},
+mm AS (SELECT map_from_entries(list((feature, mean))) AS mp FROM means_now)
+SELECT row_number() OVER (ORDER BY file_path, byte_offset) AS seq, rlabel AS label,
+  list_transform(rv, lambda x, i: x - coalesce(mp['feature' || i], 0.0)) AS features
+FROM rows_kept, mm"""
+
+CENTER_DROP_MISSING_SQL = f"""WITH {VECTOR_ROWS_SQL}, {_STRICT_ROWS_SQL}, m AS {_means_sql(PARTIAL_MEANS)},
+mm AS (SELECT map_from_entries(list((feature, mean))) AS mp FROM m)
+SELECT row_id, slabel AS label,
+  list_filter(list_transform(sp, lambda x, i: x - mp['feature' || i]), lambda y: y IS NOT NULL) AS features
+FROM strict_rows, mm"""
+
+MEAN_CENTER_SAVED_MEANS_SQL = f"""WITH {VECTOR_ROWS_SQL}, {_STRICT_ROWS_SQL}, m AS {_means_sql(DEFAULT_MEANS)},
+mm AS (SELECT map_from_entries(list((feature, mean))) AS mp FROM m)
+SELECT row_number() OVER (ORDER BY file_path, byte_offset) AS seq, slabel AS label,
+  list_filter(list_transform(sp, lambda x, i: x - mp['feature' || i]), lambda y: y IS NOT NULL) AS features
+FROM strict_rows, mm"""

@@ -60,7 +60,8 @@ def norm(value):
             return "nan"
         if math.isinf(value):
             return str(value)
-        return float(f"{value:.9g}") + 0.0
+        # Sums of doubles depend on their order, which differs between engines.
+        return float(f"{value:.7g}") + 0.0
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, (dt.date, dt.datetime)):
