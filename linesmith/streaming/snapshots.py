@@ -1,0 +1,74 @@
+"""Versioned Parquet tables updated once per micro-batch, safe to replay.
+
+A table is a folder holding one full snapshot per committed micro-batch
+(``version=<batch id>``) and a ``commits`` log of the versions that finished.
+A micro-batch that is replayed after a crash finds its version committed and
+does nothing, and a half-written version is never read, because readers take the
+newest version in the log.  Together with the stream's checkpoint (which records
+the files each batch read) this makes every update exactly-once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema("version bigint").parquet(f"{path.rstrip('/')}/commits")
+    except AnalysisException:
+        return None
+
+
+def committed_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The newest committed version of the table, optionally older than ``before``."""
+    log = _commits(spark, path)
+    if log is None:
+        return None
+    if before is not None:
+        log = log.where(F.col("version") < before)
+    return log.agg(F.max("version")).first()[0]
+
+
+def is_committed(spark: SparkSession, path: str, version: int) -> bool:
+    log = _commits(spark, path)
+    return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The newest committed snapshot (older than ``before`` if given); empty if none."""
+    version = committed_version(spark, path, before)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/version={version}")
+
+
+def commit_snapshot(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as ``version`` and record it in the commit log."""
+    base = path.rstrip("/")
+    df.write.mode("overwrite").parquet(f"{base}/version={version}")
+    df.sparkSession.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(f"{base}/commits")
+
+
+def add_into(previous: DataFrame, delta: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """``previous`` with ``delta`` added per key (keys present in either side)."""
+    both = previous.select(*keys, *values).unionByName(delta.select(*keys, *values))
+    return both.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
+def fold_batch(
+    batch: DataFrame, batch_id: int, path: str, schema: str, update
+) -> None:
+    """Apply ``update(previous_snapshot, batch)`` and commit it as version ``batch_id``.
+
+    Does nothing when ``batch_id`` is already committed (a replayed batch).
+    """
+    spark = batch.sparkSession
+    if is_committed(spark, path, batch_id):
+        return
+    previous = read_snapshot(spark, path, schema, before=batch_id)
+    commit_snapshot(update(previous, batch), path, batch_id)
