@@ -26,6 +26,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least the session's default parallelism.
+
+    A small table stored as one row group is read by one task; the line
+    parsers are CPU-heavy, so such a scan is spread round-robin first.  Large
+    inputs already arrive in many splits and are left untouched (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def cleaned(df: DataFrame, line: str = "line", byte_offset: str | None = "byte_offset") -> DataFrame:
     """Rows with a non-NULL line, the line cleaned of its BOM and trailing CR."""
     offset = F.col(byte_offset) if byte_offset else None
@@ -34,7 +45,7 @@ def cleaned(df: DataFrame, line: str = "line", byte_offset: str | None = "byte_o
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows of ``text_lines`` (all columns kept)."""
-    return cleaned(read_table(spark, tables_dir, TEXT_LINES))
+    return cleaned(spread(read_table(spark, tables_dir, TEXT_LINES)))
 
 
 def phrase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +55,7 @@ def phrase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vector_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows of ``vector_lines``, keeping the stored line as ``raw_line``."""
-    df = read_table(spark, tables_dir, VECTOR_LINES).withColumn("raw_line", F.col("line"))
+    df = spread(read_table(spark, tables_dir, VECTOR_LINES)).withColumn("raw_line", F.col("line"))
     return cleaned(df)
 
 

@@ -73,7 +73,7 @@ def parse_lenient(lines: DataFrame, sep: str = ",", strip: bool = True, line: st
     """Add ``label``, ``features`` and the helper column ``n_fields``.
 
     ``features`` holds NULL for a bad cell; ``n_fields`` counts CSV fields (0 for
-    an empty line).  Filter with :func:`accepted` to keep valid rows.
+    an empty line).  Use :func:`load_vectors_lenient` to keep valid rows only.
     """
     _, fields, _ = lenient_parts(F.col(line), sep, strip)
     return (
@@ -91,6 +91,18 @@ def accepted(min_features: int = 1) -> Column:
     return enough & all_present(F.col("features"))
 
 
+def keep_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, as ``columns``, in one pass.
+
+    A plain filter on computed columns would be pushed below their projection
+    and recompute the parse once per reference; emitting each row as a zero- or
+    one-element array evaluates the parse exactly once.
+    """
+    kept = F.filter(F.array(F.struct(*columns)), lambda _: condition)
+    others = [c for c in df.columns if c not in columns]
+    return df.select(*others, F.inline(kept))
+
+
 def load_vectors_lenient(
     lines: DataFrame, sep: str = ",", min_features: int = 1, strip: bool = True, line: str = "line"
 ) -> DataFrame:
@@ -100,7 +112,7 @@ def load_vectors_lenient(
     and so are lines that are empty (after trimming, when ``strip``).
     """
     parsed = parse_lenient(lines, sep, strip, line)
-    return parsed.where(accepted(min_features)).drop("n_fields")
+    return keep_where(parsed, accepted(min_features), ["label", "features"]).drop("n_fields")
 
 
 def rejected_records(lines: DataFrame, sep: str = ",", line: str = "line") -> DataFrame:
