@@ -32,6 +32,22 @@ def prefix_distance(features: Column | str, point: Sequence[float] | Column) ->
     return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x))
 
 
+def bounded_prefix_distance(features: Column | str, point: Column | str, width: int) -> Column:
+    """:func:`prefix_distance` between two array columns when ``point`` has at
+    most ``width`` coordinates, as plain arithmetic.
+
+    Each coordinate is one guarded term, so the expression needs no lambda and
+    compiles into whole-stage generated code.
+    """
+    v, q = _col(features), _col(point)
+    nv, nq = F.size(v), F.size(q)
+    total = F.lit(0.0)
+    for i in range(width):
+        diff = v.getItem(i) - q.getItem(i)
+        total = total + F.when((nv > i) & (nq > i), diff * diff).otherwise(F.lit(0.0))
+    return F.sqrt(total)
+
+
 def full_distance(features: Column | str, point: Column | str) -> Column:
     """Euclidean distance between two arrays of the same width."""
     diffs = F.zip_with(_col(features), _col(point), lambda a, b: (a - b) * (a - b))

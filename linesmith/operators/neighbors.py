@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linesmith.functions.vectors import prefix_distance
+from linesmith.functions.vectors import bounded_prefix_distance, prefix_distance
 from linesmith.operators.ordering import rank_by
 
 # Query points embedded per pass over the rows.
@@ -51,16 +51,24 @@ def _collect_queries(queries: DataFrame) -> list[tuple[int, list[float]]]:
 
 
 def _chunk_pairs(rows: DataFrame, chunk: list[tuple[int, list[float]]], features: str, keep: Sequence[str], within: float | None) -> DataFrame:
-    """One row per (row, query of the chunk), or only pairs within ``within``."""
-    scored = F.array(
+    """One row per (row, query of the chunk) with its ``distance``.
+
+    The chunk is a literal array of ``(query_id, coords)`` that each row expands
+    with ``inline``; the distance is then one compact expression over two array
+    columns.  With ``within`` only pairs at most that far apart are kept.
+    """
+    points = F.array(
         *[
-            F.struct(F.lit(qid).cast("bigint").alias("query_id"), prefix_distance(features, coords).alias("distance"))
+            F.struct(F.lit(qid).cast("bigint").alias("query_id"), F.array(*[F.lit(float(x)) for x in coords]).alias("coords"))
             for qid, coords in chunk
         ]
     )
+    width = max((len(c) for _, c in chunk), default=0)
+    pairs = rows.select(*keep, F.col(features).alias("_v"), F.inline(points))
+    pairs = pairs.withColumn("distance", bounded_prefix_distance("_v", "coords", width)).drop("_v", "coords")
     if within is not None:
-        scored = F.filter(scored, lambda p: p["distance"] <= F.lit(within))
-    return rows.select(*keep, F.inline(scored))
+        pairs = pairs.where(F.col("distance") <= F.lit(within))
+    return pairs
 
 
 def nearest_per_query(

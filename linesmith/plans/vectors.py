@@ -66,14 +66,14 @@ def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vector_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``row_id, label, features`` of accepted rows (rejects: see :func:`quarantined`)."""
-    verdicts = V.quarantine(_vectors(spark, tables_dir))
-    return verdicts.where(F.col("reason").isNull()).select("row_id", "label", "features")
+    verdicts = V.quarantine(_vectors(spark, tables_dir)).select("row_id", "label", "features", "reason")
+    return V.keep_where(verdicts, F.col("reason").isNull(), ["label", "features"]).select("row_id", "label", "features")
 
 
 def quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``row_id, line, reason`` of every rejected row with a non-NULL line."""
-    verdicts = V.quarantine(_vectors(spark, tables_dir))
-    return verdicts.where(F.col("reason").isNotNull()).select(
+    verdicts = V.quarantine(_vectors(spark, tables_dir)).select("row_id", "raw_line", "reason")
+    return V.keep_where(verdicts, F.col("reason").isNotNull(), ["raw_line", "reason"]).select(
         "row_id", F.col("raw_line").alias("line"), "reason"
     )
 
