@@ -54,14 +54,11 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(value):
-    """A comparable form of a value: floats rounded, lists as tuples, dates as text."""
+    """A comparable form of a value: lists as tuples, dates as text, NaN as a marker."""
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        if math.isinf(value):
-            return str(value)
-        # Sums of doubles depend on their order, which differs between engines.
-        return float(f"{value:.7g}") + 0.0
+        return value + 0.0
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, (dt.date, dt.datetime)):
@@ -71,13 +68,32 @@ def norm(value):
     return value
 
 
+def coarse(value):
+    """A sort key that rounds floats, so rows pair up despite summation order."""
+    if isinstance(value, float) and not math.isinf(value):
+        return round(value, 3)
+    if isinstance(value, tuple):
+        return tuple(coarse(v) for v in value)
+    return value
+
+
+def close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        # Sums of doubles depend on their order, which differs between engines.
+        return a == b or math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of(values) -> list[tuple]:
-    return sorted((tuple(norm(v) for v in r) for r in values), key=repr)
+    rows = [tuple(norm(v) for v in r) for r in values]
+    return sorted(rows, key=lambda r: repr(coarse(r)))
 
 
 def assert_same_rows(spark_df, sql: str, tables_dir: str) -> None:
     got = rows_of(spark_df.collect())
     want = rows_of(duck(tables_dir).execute(sql).fetchall())
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    diff = [(g, w) for g, w in zip(got, want) if not close(g, w)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
