@@ -112,3 +112,33 @@ def strict_prefix_rows(lines: DataFrame, sep: str = ",", line: str = "line") ->
     """
     label, values = strict_parts(F.col(line), sep)
     return lines.withColumn("label", label).withColumn("features", prefix_before_null(values))
+
+
+def mean_center(
+    lines: DataFrame,
+    position: list[str],
+    means: DataFrame | None = None,
+    lenient: bool = False,
+    sep: str = ",",
+    line: str = "line",
+) -> DataFrame:
+    """Raw CSV lines to centered rows in input order: ``seq, label, features``.
+
+    ``position`` names the columns that give each line's place in its source
+    (for example file and byte offset).  Without ``means`` the means are computed
+    from the same lines.  Strict: plain fields cut before a bad cell, values
+    without a mean omitted, a bad cell in the means pass fails the job.
+    Lenient: quoted CSV read without trimming, rows with a bad number and empty
+    lines dropped, values without a mean kept.
+    """
+    from linesmith.operators.ordering import restore_input_order
+    from linesmith.sources.vectors import load_vectors_lenient
+
+    if lenient:
+        means = means if means is not None else feature_means(unpivot_cells(lines, sep, line=line))
+        rows = load_vectors_lenient(lines, sep, min_features=0, strip=False, line=line)
+    else:
+        means = means if means is not None else feature_means_strict(lines, sep, line)
+        rows = strict_prefix_rows(lines, sep, line)
+    centered = center(rows.select(*position, "label", "features"), means, drop_missing=not lenient)
+    return restore_input_order(centered, position, "seq").select("seq", "label", "features")

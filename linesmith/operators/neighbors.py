@@ -30,9 +30,42 @@ QUERY_CHUNK = 256
 REFERENCE_POINT = (2.0, 3.0)
 
 
-def distance_to_point(rows: DataFrame, point: Sequence[float] = REFERENCE_POINT, features: str = "features") -> DataFrame:
-    """Add ``distance``: Euclidean over the first min(width, len(point)) coordinates."""
-    return rows.withColumn("distance", prefix_distance(features, point))
+def distance_to_point(
+    rows: DataFrame, point: Sequence[float] = REFERENCE_POINT, features: str = "features", on_short: str = "truncate"
+) -> DataFrame:
+    """Add ``distance``: Euclidean over the first min(width, len(point)) coordinates.
+
+    Extra features are always ignored.  A row shorter than the point is compared
+    over its own width with ``on_short="truncate"``, and fails the job with
+    ``on_short="error"``.
+    """
+    if on_short not in ("truncate", "error"):
+        raise ValueError("on_short must be 'truncate' or 'error'")
+    distance = prefix_distance(features, point)
+    if on_short == "error":
+        short = F.raise_error(F.concat(F.lit("fewer features than the query point: "), F.col(features).cast("string")))
+        distance = F.when(F.size(features) >= len(point), distance).otherwise(short)
+    return rows.withColumn("distance", distance)
+
+
+def nearest_neighbors(
+    lines: DataFrame, point: Sequence[float] = REFERENCE_POINT, lenient: bool = False, line: str = "line"
+) -> DataFrame:
+    """Raw CSV lines to a full distance ranking: ``rank, label, distance``.
+
+    Strict: plain fields, any bad number or a row shorter than the point fails
+    the job, empty labels are kept.  Lenient: quoted CSV, bad rows and empty
+    labels are dropped, short rows are compared over their own width.  Ties are
+    ordered by label.
+    """
+    from linesmith.sources import vectors as V
+
+    if lenient:
+        rows = V.load_vectors_lenient(lines, line=line).where(F.col("label") != "")
+        scored = distance_to_point(rows, point, on_short="truncate")
+    else:
+        scored = distance_to_point(V.load_vectors_strict(lines, line=line), point, on_short="error")
+    return rank_by_distance(scored, ties_by_label=True)
 
 
 def rank_by_distance(scored: DataFrame, ties_by_label: bool = True) -> DataFrame:

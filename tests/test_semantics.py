@@ -170,3 +170,28 @@ def test_word_counts_split_evenly(spark):
     whole = {r["word"]: r["n"] for r in W.word_count(df).collect()}
     parts = W.merge_counts(W.word_count(df.where("id < 2")), W.word_count(df.where("id >= 2")))
     assert {r["word"]: r["n"] for r in parts.collect()} == whole == {"a": 3, "b": 2, "c": 1}
+
+
+def test_nearest_neighbors_pipeline(spark):
+    # Labels A..E in file order; the query point is (2.0, 3.0).
+    df = lines_df(spark, ["A,1.00,2.00", "B,2.00,4.00", "C,5.00,6.00", "D,1.50,1.50", "E,3.00,3.00"])
+    for lenient in (False, True):
+        got = [(r["label"], r["distance"]) for r in N.nearest_neighbors(df, lenient=lenient).collect()]
+        assert [g[0] for g in got] == ["B", "E", "A", "D", "C"]
+    with pytest.raises(Exception, match="fewer features"):
+        N.nearest_neighbors(lines_df(spark, ["A,1"]), lenient=False).collect()
+    short = N.nearest_neighbors(lines_df(spark, ["C,5", "", "B,3,x"]), lenient=True).collect()
+    assert [(r["label"], r["distance"]) for r in short] == [("C", 3.0)]
+
+
+def test_mean_center_pipeline(spark):
+    df = lines_df(spark, ["A,1,2,3", "E,5,6,7", "B,2,3,4", "C,3,4,5", "D,4,5,6"])
+    for lenient in (False, True):
+        got = [(r["seq"], r["label"], r["features"]) for r in C.mean_center(df, ["id"], lenient=lenient).collect()]
+        assert got == [
+            (1, "A", [-2.0, -2.0, -2.0]),
+            (2, "E", [2.0, 2.0, 2.0]),
+            (3, "B", [-1.0, -1.0, -1.0]),
+            (4, "C", [0.0, 0.0, 0.0]),
+            (5, "D", [1.0, 1.0, 1.0]),
+        ]
