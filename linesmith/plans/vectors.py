@@ -445,3 +445,49 @@ mm AS (SELECT map_from_entries(list((feature, mean))) AS mp FROM m)
 SELECT row_number() OVER (ORDER BY file_path, byte_offset) AS seq, slabel AS label,
   list_filter(list_transform(sp, lambda x, i: x - mp['feature' || i]), lambda y: y IS NOT NULL) AS features
 FROM strict_rows, mm"""
+
+
+def five_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rows (one per record, non-empty label) with exactly five features."""
+    return valid_rows(spark, tables_dir).where(F.size("features") == 5)
+
+
+def knn_self_top_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """``row_id, rank, neighbor_id, distance``: every row's ``k`` nearest other rows."""
+    return N.nearest_others(five_feature_rows(spark, tables_dir), k)
+
+
+def knn_leave_one_out_accuracy(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """``label, rows, correct, accuracy``: each row classified by its ``k`` nearest
+    other rows (majority vote), compared with its own label."""
+    rows = five_feature_rows(spark, tables_dir)
+    labels = rows.select(F.col("row_id").alias("neighbor_id"), "label")
+    neighbours = N.nearest_others(rows, k).join(labels, "neighbor_id")
+    predicted = N.majority_vote(neighbours, group="row_id")
+    truth = rows.select("row_id", F.col("label").alias("truth"))
+    judged = truth.join(predicted, "row_id", "left")
+    per_label = judged.groupBy(F.col("truth").alias("label")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("predicted") == F.col("truth")).alias("correct"),
+    )
+    return per_label.withColumn("accuracy", F.col("correct") / F.col("rows"))
+
+
+KNN_SELF_TOP_K_SQL = f"""WITH {VECTOR_ROWS_SQL},
+five AS (SELECT row_id, v FROM once WHERE len(v) = 5),
+pairs AS (SELECT a.row_id, b.row_id AS neighbor_id, {_distance_sql('a.v', 'b.v')} AS distance
+  FROM five a JOIN five b ON a.row_id <> b.row_id)
+SELECT row_id, (row_number() OVER (PARTITION BY row_id ORDER BY distance, neighbor_id))::INT AS rank,
+  neighbor_id, distance FROM pairs QUALIFY rank <= 3"""
+
+KNN_LEAVE_ONE_OUT_ACCURACY_SQL = f"""WITH {VECTOR_ROWS_SQL},
+five AS (SELECT row_id, label, v FROM once WHERE len(v) = 5),
+pairs AS (SELECT a.row_id, b.label, {_distance_sql('a.v', 'b.v')} AS distance, b.row_id AS nid
+  FROM five a JOIN five b ON a.row_id <> b.row_id),
+nn AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY distance, nid) <= 5),
+votes AS (SELECT row_id, label, count(*) AS votes, min(distance) AS nearest FROM nn GROUP BY row_id, label),
+pred AS (SELECT row_id, label AS predicted FROM votes
+  QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY votes DESC, nearest, label) = 1)
+SELECT five.label, count(*)::BIGINT AS rows, count(*) FILTER (WHERE predicted = five.label)::BIGINT AS correct,
+  count(*) FILTER (WHERE predicted = five.label) / count(*) AS accuracy
+FROM five LEFT JOIN pred USING (row_id) GROUP BY five.label"""

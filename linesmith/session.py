@@ -14,11 +14,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "linesmith") -> SparkSession:
-    """A local session with settings suited to these jobs (UTC, AQE, no UI)."""
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "linesmith", memory: str = "16g"
+) -> SparkSession:
+    """A local session with settings suited to these jobs (UTC, AQE, no UI).
+
+    In local mode the driver JVM runs every task, so ``memory`` is its heap.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

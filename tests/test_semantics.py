@@ -195,3 +195,33 @@ def test_mean_center_pipeline(spark):
             (4, "C", [0.0, 0.0, 0.0]),
             (5, "D", [1.0, 1.0, 1.0]),
         ]
+
+
+def brute_force_others(points: dict[int, list[float]], k: int) -> set[tuple]:
+    out = set()
+    for i, p in points.items():
+        dists = sorted(
+            (sum((a - b) * (a - b) for a, b in zip(p, q)) ** 0.5, j) for j, q in points.items() if j != i
+        )
+        for rank, (d, j) in enumerate(dists[:k], start=1):
+            out.add((i, rank, j, float(f"{d:.12g}")))
+    return out
+
+
+def test_nearest_others_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    points = {i: [rng.gauss(0, 1) for _ in range(5)] for i in range(300)}
+    points.update({1000 + i: [5.0, 5.0, 5.0, 5.0, 5.0] for i in range(6)})  # exact duplicates
+    points[2000] = [1e9, -1e9, 0.0, 0.0, 3.0]  # an isolated extreme point
+    rows = spark.createDataFrame([(i, v) for i, v in points.items()], "row_id long, features array<double>")
+    got = {(r[0], r[1], r[2], float(f"{r[3]:.12g}")) for r in N.nearest_others(rows, 3).collect()}
+    assert got == brute_force_others(points, 3)
+
+
+def test_nearest_others_with_fewer_rows_than_k(spark):
+    points = {1: [0.0, 0.0], 2: [3.0, 4.0]}
+    rows = spark.createDataFrame([(i, v) for i, v in points.items()], "row_id long, features array<double>")
+    got = {(r[0], r[1], r[2], r[3]) for r in N.nearest_others(rows, 3).collect()}
+    assert got == {(1, 1, 2, 5.0), (2, 1, 1, 5.0)}

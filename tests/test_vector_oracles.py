@@ -30,6 +30,8 @@ CASES = [
     (V.knn_top_k_per_query, V.KNN_TOP_K_PER_QUERY_SQL),
     (V.knn_classify_queries, V.KNN_CLASSIFY_QUERIES_SQL),
     (V.distance_within_radius, V.DISTANCE_WITHIN_RADIUS_SQL),
+    (V.knn_self_top_k, V.KNN_SELF_TOP_K_SQL),
+    (V.knn_leave_one_out_accuracy, V.KNN_LEAVE_ONE_OUT_ACCURACY_SQL),
 ]
 
 
