@@ -61,7 +61,7 @@ def word_tokens(s: Column | str) -> Column:
     TAB, U+00A0 and U+3000 separate tokens; an empty or whitespace-only line gives
     an empty array, never an empty token.
     """
-    return F.regexp_extract_all(_col(s), F.lit(f"[^{UNICODE_SPACE_CLASS}]+"), 0)
+    return F.array_remove(F.split(_col(s), f"[{UNICODE_SPACE_CLASS}]+"), "")
 
 
 def split_tokens(s: Column | str) -> Column:
