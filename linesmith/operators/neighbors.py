@@ -78,9 +78,18 @@ def rank_by_distance(scored: DataFrame, ties_by_label: bool = True) -> DataFrame
     return rank_by(scored.select("label", "distance"), order, "rank")
 
 
+# The most query points read to the driver and embedded in a plan.
+MAX_QUERY_POINTS = 65_536
+
+
 def _collect_queries(queries: DataFrame) -> list[tuple[int, list[float]]]:
-    """The query points, read once on the driver; the table is small by contract."""
-    return [(int(r["query_id"]), [float(x) for x in r["coords"]]) for r in queries.select("query_id", "coords").collect()]
+    """The query points, read once on the driver after checking their number."""
+    rows = queries.select("query_id", "coords").limit(MAX_QUERY_POINTS + 1).collect()
+    if len(rows) > MAX_QUERY_POINTS:
+        raise ValueError(
+            f"more than {MAX_QUERY_POINTS} query points; search them in batches or with nearest_others"
+        )
+    return [(int(r["query_id"]), [float(x) for x in r["coords"]]) for r in rows]
 
 
 def _chunk_pairs(rows: DataFrame, chunk: list[tuple[int, list[float]]], features: str, keep: Sequence[str], within: float | None) -> DataFrame:
