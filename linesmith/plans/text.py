@@ -28,7 +28,7 @@ def scan_lines_positioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     from linesmith.operators.ordering import with_ordinal
 
     lines = text_lines(spark, tables_dir).select("file_path", "byte_offset", "line_id", "line")
-    return with_ordinal(lines, ["file_path", "byte_offset", "line_id"]).orderBy("ordinal")
+    return with_ordinal(lines, ["file_path", "byte_offset", "line_id"])
 
 
 def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
