@@ -64,6 +64,29 @@ def mean_center_resumable(spark: SparkSession, tables_dir: str, work_path: str |
     return jobs.mean_center_resumable(spark, lines, position, work_path, f"{work_path}/centered")
 
 
-def vector_line_text(df: DataFrame) -> DataFrame:
-    """``seq, line`` as :func:`write_vector_rows` would write them, without writing."""
-    return df.select("seq", sinks.vector_line().alias("line"))
+def anagram_group_lines(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write folded anagram groups as ``signature<TAB>members`` lines in byte order
+    of the signature; return ``ordinal, line`` read back in file order."""
+    from linesmith.plans import anagrams as anagram_reports
+
+    path = path or work_dir(spark, "anagram-groups")
+    groups = anagram_reports.anagram_groups_folded(spark, tables_dir)
+    sinks.write_key_values(groups, path, "signature", "members")
+    return numbered_lines(spark, path).withColumnRenamed("seq", "ordinal")
+
+
+def distance_ranking_lines(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the distance ranking as ``label<TAB>distance`` lines, nearest first
+    (ties by label); return ``rank, line`` read back in file order."""
+    path = path or work_dir(spark, "ranking")
+    scored = vector_reports.labelled_scores(spark, tables_dir).select("label", "distance")
+    sinks.write_key_values(scored.orderBy("distance", "label"), path, "label", "distance", sort=False)
+    return numbered_lines(spark, path).withColumnRenamed("seq", "rank")
+
+
+def feature_means_lines(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write feature means as ``feature<TAB>mean`` lines in byte order of the feature
+    to a new folder (an existing one is refused); return the lines read back."""
+    path = path or work_dir(spark, "means")
+    sinks.write_key_values(vector_reports.feature_means(spark, tables_dir), path, "feature", "mean", "errorifexists")
+    return read_lines(spark, path)

@@ -102,19 +102,20 @@ def distance_to_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.distance_to_point(rows, QUERY).select("row_id", "label", "distance")
 
 
-def _labelled_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def labelled_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted rows with a non-empty label and their ``distance`` to (2.0, 3.0)."""
     rows = V.load_vectors_lenient(_vectors(spark, tables_dir)).where(F.col("label") != "")
     return N.distance_to_point(rows, QUERY)
 
 
 def distance_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``rank, label, distance``: labelled accepted rows by distance, ties by label."""
-    return N.rank_by_distance(_labelled_scores(spark, tables_dir), ties_by_label=True)
+    return N.rank_by_distance(labelled_scores(spark, tables_dir), ties_by_label=True)
 
 
 def rank_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``rank, label, distance``: as :func:`distance_ranking`, tie order left open."""
-    return N.rank_by_distance(_labelled_scores(spark, tables_dir), ties_by_label=False)
+    return N.rank_by_distance(labelled_scores(spark, tables_dir), ties_by_label=False)
 
 
 def strict_scores(lines: DataFrame) -> DataFrame:
