@@ -20,14 +20,14 @@ from linesmith.sources.tallies import parse_tallies, tally_rejects
 
 def scan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``line_id, line``: every non-NULL line as a text reader delivers it."""
-    return text_lines(spark, tables_dir).select("line_id", "line")
+    return text_lines(spark, tables_dir, for_parsing=False).select("line_id", "line")
 
 
 def scan_lines_positioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``ordinal, file_path, byte_offset, line_id, line`` with ordinals in file order."""
     from linesmith.operators.ordering import with_ordinal
 
-    lines = text_lines(spark, tables_dir).select("file_path", "byte_offset", "line_id", "line")
+    lines = text_lines(spark, tables_dir, for_parsing=False).select("file_path", "byte_offset", "line_id", "line")
     return with_ordinal(lines, ["file_path", "byte_offset", "line_id"])
 
 

@@ -43,9 +43,14 @@ def cleaned(df: DataFrame, line: str = "line", byte_offset: str | None = "byte_o
     return df.where(F.col(line).isNotNull()).withColumn(line, drop_bom_and_cr(line, offset))
 
 
-def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned rows of ``text_lines`` (all columns kept)."""
-    return cleaned(spread(read_table(spark, tables_dir, TEXT_LINES)))
+def text_lines(spark: SparkSession, tables_dir: str, for_parsing: bool = True) -> DataFrame:
+    """Cleaned rows of ``text_lines`` (all columns kept).
+
+    With ``for_parsing`` a single-split table is spread first (see :func:`spread`);
+    plain projections and sorts leave it as read.
+    """
+    raw = read_table(spark, tables_dir, TEXT_LINES)
+    return cleaned(spread(raw) if for_parsing else raw)
 
 
 def phrase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
