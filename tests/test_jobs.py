@@ -163,3 +163,36 @@ def test_mean_center_resumable_reuses_written_means(spark, tmp_path):
     resumed = jobs.mean_center_resumable_job(spark, src, other, str(tmp_path / "out3")).collect()
     assert resumed[0]["features"] == [0.5, 2.0, 3.0 - 1e7]
     assert read_output(tmp_path / "out3")[0] == "A,0.5,2.0,-9999997.0"
+
+
+def test_table_jobs_write_what_the_reports_return(spark, sf001, tmp_path):
+    from linesmith.plans import text as T
+    from linesmith.plans import vectors as V
+
+    jobs.dedupe_redelivered_files_job(spark, sf001, str(tmp_path / "dedupe"))
+    written = spark.read.parquet(str(tmp_path / "dedupe"))
+    assert written.count() == T.dedupe_redelivered_files(spark, sf001).count()
+    assert written.select("file_path", "byte_offset").distinct().count() == written.count()
+
+    jobs.vector_quarantine_job(spark, sf001, str(tmp_path / "ok"), str(tmp_path / "rejects"))
+    ok = spark.read.parquet(str(tmp_path / "ok")).count()
+    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    raw = spark.read.parquet(f"{sf001}/vector_lines.parquet").where("line IS NOT NULL").count()
+    assert ok + rejects.count() == raw
+    assert {r[0] for r in rejects.select("reason").distinct().collect()} <= {"no_features", "bad_number"}
+
+    totals = str(tmp_path / "totals")
+    jobs.word_count_merge_totals_job(spark, sf001, totals)
+    jobs.word_count_merge_totals_job(spark, sf001, totals)  # a rerun gives the same totals
+    again = {r["word"]: r["n"] for r in spark.read.parquet(totals).collect()}
+    assert again == {r["word"]: r["n"] for r in T.word_count_merge_totals(spark, sf001).collect()}
+    assert V.dedupe_vector_rows(spark, sf001).count() == spark.read.parquet(f"{sf001}/vector_lines.parquet").select("row_id").distinct().count()
+
+
+def test_saved_means_with_a_bad_mean_fail(spark, sf001):
+    from linesmith.plans import vectors as V
+
+    with pytest.raises(Exception, match="bad mean"):
+        V.load_means(spark, sf001, "means/run_2026_02_20/part-r-00000").collect()
+    legacy = {r["feature"] for r in V.load_means(spark, sf001, "means/legacy/means.txt").collect()}
+    assert legacy == {"0", "1", "2", "3", "4"}
