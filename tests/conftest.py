@@ -22,13 +22,18 @@ TABLES = [
 ]
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_spark():
+    """The local session the tests share, with a private checkpoint folder if unset."""
     session = local_session(4, shuffle_partitions=8, app="linesmith-tests")
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="linesmith-test-ckpt-"))
-    yield session
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    return make_spark()
 
 
 @pytest.fixture(scope="session")
