@@ -27,11 +27,11 @@ from linesmith.operators.ordering import rank_by
 # Query points embedded per pass over the rows.
 QUERY_CHUNK = 256
 
-REFERENCE_POINT = (2.0, 3.0)
+DEFAULT_QUERY_POINT = (2.0, 3.0)
 
 
 def distance_to_point(
-    rows: DataFrame, point: Sequence[float] = REFERENCE_POINT, features: str = "features", on_short: str = "truncate"
+    rows: DataFrame, point: Sequence[float] = DEFAULT_QUERY_POINT, features: str = "features", on_short: str = "truncate"
 ) -> DataFrame:
     """Add ``distance``: Euclidean over the first min(width, len(point)) coordinates.
 
@@ -49,7 +49,7 @@ def distance_to_point(
 
 
 def nearest_neighbors(
-    lines: DataFrame, point: Sequence[float] = REFERENCE_POINT, lenient: bool = False, line: str = "line"
+    lines: DataFrame, point: Sequence[float] = DEFAULT_QUERY_POINT, lenient: bool = False, line: str = "line"
 ) -> DataFrame:
     """Raw CSV lines to a full distance ranking: ``rank, label, distance``.
 

@@ -58,7 +58,7 @@ def anagram_groups_folded_job(spark: SparkSession, input_path: str, output_path:
 
 
 def distance_ranking_job(
-    spark: SparkSession, input_path: str, output_path: str, point=N.REFERENCE_POINT, mode: str = "overwrite"
+    spark: SparkSession, input_path: str, output_path: str, point=N.DEFAULT_QUERY_POINT, mode: str = "overwrite"
 ) -> None:
     """Write ``label<TAB>distance`` lines of valid labelled rows, nearest first.
 
@@ -71,7 +71,7 @@ def distance_ranking_job(
 
 
 def distance_ranking_strict_job(
-    spark: SparkSession, input_path: str, output_path: str, point=N.REFERENCE_POINT, mode: str = "overwrite"
+    spark: SparkSession, input_path: str, output_path: str, point=N.DEFAULT_QUERY_POINT, mode: str = "overwrite"
 ) -> None:
     """As :func:`distance_ranking_job` under strict parsing: any malformed row
     (a bad number, or fewer than two features) fails the job."""
