@@ -69,6 +69,16 @@ def feature_quantiles(cells: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def features_without_mean(cells: DataFrame, means: DataFrame) -> DataFrame:
+    """``feature, n``: how many cells have a feature that ``means`` does not list.
+
+    Cells are counted per feature first, so the anti-join sees one row per
+    feature on each side.
+    """
+    per_feature = cells.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
+    return per_feature.join(means.select("feature"), "feature", "left_anti")
+
+
 def _center_by_join(rows: DataFrame, means: DataFrame, drop_missing: bool, features: str) -> DataFrame:
     """Centering for very large means tables: explode, join on feature, regroup."""
     key = "__row_key"

@@ -172,15 +172,9 @@ def means_drift(spark: SparkSession, tables_dir: str, file_path: str = DEFAULT_M
 
 
 def features_without_mean(spark: SparkSession, tables_dir: str, file_path: str = LEGACY_MEANS) -> DataFrame:
-    """``feature, n``: cells whose feature has no key in the means file.
-
-    Cells are counted per feature first, so the anti-join sees one row per
-    feature on each side.
-    """
+    """``feature, n``: cells whose feature has no key in the means file."""
     cells = V.unpivot_cells(_vectors(spark, tables_dir))
-    per_feature = cells.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
-    keys = load_means(spark, tables_dir, file_path).select("feature")
-    return per_feature.join(keys, "feature", "left_anti")
+    return C.features_without_mean(cells, load_means(spark, tables_dir, file_path))
 
 
 def center_keep_missing(spark: SparkSession, tables_dir: str, file_path: str = PARTIAL_MEANS) -> DataFrame:

@@ -225,3 +225,20 @@ def test_nearest_others_with_fewer_rows_than_k(spark):
     rows = spark.createDataFrame([(i, v) for i, v in points.items()], "row_id long, features array<double>")
     got = {(r[0], r[1], r[2], r[3]) for r in N.nearest_others(rows, 3).collect()}
     assert got == {(1, 1, 2, 5.0), (2, 1, 1, 5.0)}
+
+
+def test_tab_separated_rows_and_a_means_file_with_other_keys(spark):
+    rows = ["A\t1\t2\t3", "E\t5\t6\t7", "B\t2\t3\t4", "C\t3\t4\t5", "D\t4\t5\t6"]
+    df = lines_df(spark, rows)
+    # With commas as separator each line is a label only, and there is nothing to average.
+    assert C.feature_means(V.unpivot_cells(df)).count() == 0
+    tabbed = [(r["label"], r["features"]) for r in C.mean_center(df, ["id"], lenient=True, sep="\t").collect()]
+    assert tabbed[0] == ("A", [-2.0, -2.0, -2.0]) and tabbed[-1] == ("D", [1.0, 1.0, 1.0])
+    # Saved means keyed 0, 1, 2 match no feature name.
+    legacy = spark.createDataFrame([("0", 3.0), ("1", 4.0), ("2", 5.0)], "feature string, mean double")
+    strict = C.center(C.strict_prefix_rows(df, sep="\t"), legacy, drop_missing=True)
+    assert [r["features"] for r in strict.collect()] == [[]] * 5
+    kept = C.center(V.load_vectors_lenient(df, sep="\t"), legacy, drop_missing=False)
+    assert [r["features"] for r in kept.orderBy("id").collect()][0] == [1.0, 2.0, 3.0]
+    uncovered = {r["feature"]: r["n"] for r in C.features_without_mean(V.unpivot_cells(df, sep="\t"), legacy).collect()}
+    assert uncovered == {"feature1": 5, "feature2": 5, "feature3": 5}
