@@ -219,14 +219,21 @@ def nearest_centroid(centroids: DataFrame, queries: DataFrame) -> DataFrame:
 # first width keeps the average own-cell population seen by a row small, so
 # dense regions never turn into all-pairs comparisons.
 GRID_DIMS = 3
-CELL_ROWS = 16
-REACH = 2
+CELL_ROWS = 8
+REACH = 3
 FEW_LEFT = 512
 MAX_ROUNDS = 12
 
 
+# Cell coordinates are clamped to this magnitude so that a huge value on a fine
+# grid still has a key; clamping only merges far-away cells, which adds
+# candidates and never loses one.
+_CELL_LIMIT = float(2**60)
+
+
 def _cell_keys(v: str, dims: Sequence[int], width: float) -> list:
-    return [F.floor(F.col(v).getItem(d) / F.lit(width)).cast("bigint") for d in dims]
+    ratio = [F.col(v).getItem(d) / F.lit(width) for d in dims]
+    return [F.floor(F.greatest(F.least(x, F.lit(_CELL_LIMIT)), F.lit(-_CELL_LIMIT))).cast("bigint") for x in ratio]
 
 
 def _first_width(base: DataFrame, dims: Sequence[int], spread: float, n: int, target: int) -> float:
@@ -289,8 +296,11 @@ def nearest_others(rows: DataFrame, k: int, row_id: str = "row_id", features: st
         near_own = near_own.select("id", bounded_prefix_distance("v", "nv", width).alias("distance"), "nid")
         near_own = near_own.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         bounds = near_own.groupBy("id").agg(F.count(F.lit(1)).alias("found"), F.max("distance").alias("r"))
-        bounds = bounds.where(F.col("found") == k).withColumn("reach", F.ceil(F.col("r") / F.lit(cell)).cast("int"))
-        bounds = reliable_checkpoint(bounds.where(F.col("reach") <= REACH).select("id", "r", "reach"))
+        # The ratio stays a double until it is known to be small: an isolated point's
+        # bound can be many orders of magnitude wider than a cell.
+        steps = F.col("r") / F.lit(cell)
+        bounds = bounds.where((F.col("found") == k) & (steps <= REACH)).withColumn("reach", F.ceil(steps).cast("int"))
+        bounds = reliable_checkpoint(bounds.select("id", "r", "reach"))
         # Pass 2: every row within the bound, on the cells it can reach.
         probes = own.join(bounds, "id")
         for n in keys:

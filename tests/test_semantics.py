@@ -242,3 +242,14 @@ def test_tab_separated_rows_and_a_means_file_with_other_keys(spark):
     assert [r["features"] for r in kept.orderBy("id").collect()][0] == [1.0, 2.0, 3.0]
     uncovered = {r["feature"]: r["n"] for r in C.features_without_mean(V.unpivot_cells(df, sep="\t"), legacy).collect()}
     assert uncovered == {"feature1": 5, "feature2": 5, "feature3": 5}
+
+
+def test_nearest_others_with_a_tight_cluster_and_a_huge_value(spark):
+    import random
+
+    rng = random.Random(3)
+    points = {i: [1.0 + rng.random() * 1e-6 for _ in range(5)] for i in range(60)}
+    points[99] = [1e15, 1.0, 1.0, 1.0, 1.0]  # far beyond every other row
+    rows = spark.createDataFrame([(i, v) for i, v in points.items()], "row_id long, features array<double>")
+    got = {(r[0], r[1], r[2], float(f"{r[3]:.12g}")) for r in N.nearest_others(rows, 3).collect()}
+    assert got == brute_force_others(points, 3)
