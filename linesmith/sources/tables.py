@@ -26,15 +26,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, unique_key: str | None = None) -> DataFrame:
     """``df`` over at least the session's default parallelism.
 
     A small table stored as one row group is read by one task; the line
-    parsers are CPU-heavy, so such a scan is spread round-robin first.  Large
-    inputs already arrive in many splits and are left untouched (no shuffle).
+    parsers are CPU-heavy, so such a scan is spread first.  Large inputs
+    already arrive in many splits and are left untouched (no shuffle).  With a
+    ``unique_key`` rows are hashed on it; otherwise they are dealt round-robin,
+    which stays even when a key repeats.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, unique_key) if unique_key else df.repartition(target)
 
 
 def cleaned(df: DataFrame, line: str = "line", byte_offset: str | None = "byte_offset") -> DataFrame:
@@ -50,7 +54,8 @@ def text_lines(spark: SparkSession, tables_dir: str, for_parsing: bool = True) -
     plain projections and sorts leave it as read.
     """
     raw = read_table(spark, tables_dir, TEXT_LINES)
-    return cleaned(spread(raw) if for_parsing else raw)
+    # line_id is unique, so hashing on it spreads the rows evenly.
+    return cleaned(spread(raw, "line_id") if for_parsing else raw)
 
 
 def phrase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
