@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linesmith.functions.signatures import folded_word_signature
-from linesmith.functions.text import is_blank, split_tokens, word_tokens
+from linesmith.functions.text import split_tokens, word_tokens
 
 
 def tokenize_words(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -140,33 +140,32 @@ def line_token_stats(lines: DataFrame, key: str = "source", line: str = "line")
     """Per group: ``rows`` (NULL lines included), ``blank``, ``tokens``,
     ``distinct_words`` and ``max_tokens``.
 
-    ``lines`` holds every row, NULL lines included; the per-line figures and the
-    distinct words are aggregated separately and joined on the (small) group key.
+    One scan and one tokenization: every line is exploded into its tokens
+    (a line without tokens gives one row with a NULL token), the first row of
+    each line carries the line's own figures, and two aggregation levels,
+    per group and word and then per group, combine inside the tasks.
     """
-    n_tok = F.size(word_tokens(line))
-    per_line = lines.select(
+    tokens = word_tokens(line)
+    exploded = lines.select(
         key,
         F.col(line).isNull().alias("_null"),
-        F.when(F.col(line).isNull(), F.lit(0)).otherwise(n_tok).alias("_n"),
-        (F.col(line).isNotNull() & is_blank(line)).alias("_blank"),
+        F.when(F.col(line).isNull(), F.lit(0)).otherwise(F.size(tokens)).alias("_n"),
+        F.posexplode_outer(tokens).alias("_pos", "word"),
     )
-    stats = per_line.groupBy(key).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.col("_blank").cast("bigint")).alias("blank"),
-        F.sum("_n").cast("bigint").alias("tokens"),
-        F.max("_n").cast("bigint").alias("max_tokens"),
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    per_word = exploded.groupBy(key, "word").agg(
+        F.count_if(first).alias("rows"),
+        F.count_if(first & ~F.col("_null") & (F.col("_n") == 0)).alias("blank"),
+        F.sum(F.when(first, F.col("_n")).otherwise(F.lit(0))).alias("tokens"),
+        F.max("_n").alias("max_tokens"),
     )
-    distinct = (
-        words(lines.where(F.col(line).isNotNull()), line, (key,))
-        .groupBy(key, "word")
-        .agg(F.lit(1).alias("_one"))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("distinct_words"))
+    return per_word.groupBy(key).agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("blank").cast("bigint").alias("blank"),
+        F.sum("tokens").cast("bigint").alias("tokens"),
+        F.count("word").alias("distinct_words"),
+        F.max("max_tokens").cast("bigint").alias("max_tokens"),
     )
-    joined = stats.join(distinct, stats[key].eqNullSafe(distinct[key]), "left").select(
-        stats[key], "rows", "blank", "tokens", F.coalesce("distinct_words", F.lit(0)).alias("distinct_words"), "max_tokens"
-    )
-    return joined
 
 
 def word_anagram_groups(counts: DataFrame) -> DataFrame:
