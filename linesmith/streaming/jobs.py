@@ -106,16 +106,19 @@ def windowed_word_count_stream(
     stream = read_arrivals(spark, source, TEXT_LINES_SCHEMA, max_files)
     late = F.col("ingested_at") > F.col("file_time") + F.expr(f"INTERVAL {max_lateness_hours} HOURS")
     timely = stream.where(F.col("file_time").isNotNull() & ~late)
-    timed = timely.withColumn("event_time", F.col("file_time").cast("timestamp")).withWatermark(
-        "event_time", f"{max_lateness_hours} hours"
-    )
+    # File times are UTC wall-clock values; they become instants through UTC
+    # explicitly, so hour windows do not depend on the session's time zone.
+    zone = F.lit(spark.conf.get("spark.sql.session.timeZone"))
+    as_instant = F.convert_timezone(F.lit("UTC"), zone, F.col("file_time")).cast("timestamp")
+    timed = timely.withColumn("event_time", as_instant).withWatermark("event_time", f"{max_lateness_hours} hours")
     # Records without text still move the watermark: nothing may filter them out
     # below it, so NULL lines yield a NULL token that is dropped after the explode.
     text = drop_bom_and_cr("line", "byte_offset")
     tokens = timed.select("event_time", F.explode_outer(word_tokens(text)).alias("word"))
     tokens = tokens.where(F.col("word").isNotNull())
     counts = tokens.groupBy(F.window("event_time", "1 hour").alias("w"), "word").agg(F.count(F.lit(1)).alias("n"))
-    out = counts.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "word", "n")
+    start = F.convert_timezone(zone, F.lit("UTC"), F.col("w.start").cast("timestamp_ntz"))
+    out = counts.select(start.alias("window_start"), "word", "n")
     writer = (
         out.writeStream.outputMode("append")
         .format("parquet")

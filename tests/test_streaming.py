@@ -64,6 +64,15 @@ def test_word_count_stream_survives_restart(spark, tmp_path):
     assert got == {r["word"]: r["n"] for r in W.word_count(whole).collect()}
 
 
+def test_windowed_stream_in_a_half_hour_time_zone(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        test_windowed_stream_drops_late_rows_and_closes_windows(spark, tmp_path)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_windowed_stream_drops_late_rows_and_closes_windows(spark, tmp_path):
     src = str(tmp_path / "arrivals")
     os.makedirs(src)
