@@ -178,14 +178,8 @@ def _remaining_pairs(stars: DataFrame, components: DataFrame, percent: int) -> D
     return pairs.select(F.least("b_x", "b_y").alias("a"), F.greatest("b_x", "b_y").alias("b")).distinct()
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
-
-    ``component_id`` is the smallest doc_id reachable over links, the row's own
-    included; a row without words is alone.  Repeated rows and copies share a
-    component; null texts have no words; rows with a null doc_id take part and are
-    never the name of a component.  Other columns are ignored.
-    """
+def similarity_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(doc_id, row_key, n, component) for every row; ``component`` is null for texts without words."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
     profiles = stored(_profiles(docs, width), "profiles")
@@ -224,8 +218,34 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         components = connected_components(components.toDF("a", "b").union(more))
 
     named = profiles.join(components.withColumnRenamed("node", "class"), "class", "left")
-    named = named.withColumn("component", F.coalesce("component", "class"))
-    smallest = named.where("class is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    return named.join(smallest, "component", "left").select(
+    return named.select("doc_id", "row_key", "n", F.coalesce("component", "class").alias("component"))
+
+
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
+
+    ``component_id`` is the smallest doc_id reachable over links, the row's own
+    included; a row without words is alone.  Repeated rows and copies share a
+    component; null texts have no words; rows with a null doc_id take part and are
+    never the name of a component.  Other columns are ignored.
+    """
+    groups = similarity_groups(docs, width, percent)
+    smallest = groups.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    return groups.join(smallest, "component", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id")
     )
+
+
+def without_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of every group of similar documents: the one with the smallest doc_id.
+
+    Rows without words belong to no group and all stay.
+    """
+    groups = similarity_groups(docs, width, percent).where("component is not null")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).getField("row_key").alias("kept_row")
+    chosen = groups.groupBy("component").agg(first).select("kept_row")
+    key = F.xxhash64("doc_id", "text")
+    has_words = F.coalesce(F.col("text").rlike("[^ \\t\\n\\x0B\\f\\r]"), F.lit(False))
+    # Rows that are wholly alike share a key, and one of them is enough.
+    kept = docs.where(has_words).withColumn("kept_row", key).join(chosen, "kept_row", "left_semi").dropDuplicates(["kept_row"])
+    return kept.select(docs.columns).union(docs.where(~has_words))

@@ -43,37 +43,52 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _TABLES = [_powers(BASE, 1 << 12), _powers(BASE_INVERSE, 1 << 12)]
 
 
-def word_hashes(texts: pa.Array, table: np.ndarray = LOWER, opening: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all ``texts`` in order, and the offsets at which each row's words start.
-
-    Null texts have no words.  The offsets have one more entry than there are rows.
-    With ``opening`` only that many first bytes of a word count.
+def word_spans(
+    texts: pa.Array, table: np.ndarray = LOWER, kinds: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(bytes, starts, stops, offsets): where the words of all ``texts`` lie, and each row's first word.
+
+    ``bytes`` went through ``table``; null texts have no words.  The offsets have one more entry
+    than there are rows.  With ``kinds`` a word also ends where the kind of a byte changes,
+    except next to a byte of kind 0.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.fill_null("").cast(pa.large_string())
-    if not len(texts):
-        return np.empty(0, np.uint64), np.zeros(1, np.int64)
-    rows = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = texts.buffers()[2]
+    empty = np.empty(0, np.int64)
+    rows = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     first, last = int(rows[0]), int(rows[-1])
-    if data is None or first == last:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    data = table[np.frombuffer(data, np.uint8)[first:last]]
+    if first == last:
+        return np.empty(0, np.uint8), empty, empty, np.zeros(len(texts) + 1, np.int64)
+    raw = np.frombuffer(texts.buffers()[2], np.uint8)[first:last]
+    data = table[raw]
     rows = rows - first
     inside = np.zeros(len(data) + 1, bool)
     np.not_equal(data, 0, out=inside[:-1])
-    # A word begins or ends where the kind of byte changes, and where a row begins.
+    # A word begins or ends where separators do, and where a row begins.
     change = np.empty(len(data) + 1, bool)
     change[0] = True
     np.not_equal(inside[1:], inside[:-1], out=change[1:])
     change[rows] = True
+    if kinds is not None:
+        kind = kinds[raw]
+        change[1:-1] |= (kind[1:] != kind[:-1]) & (kind[1:] != 0) & (kind[:-1] != 0)
     begins = change & inside
     change[1:] &= inside[:-1]
     change[0] = False
     starts, stops = np.flatnonzero(begins), np.flatnonzero(change)
+    return data, starts, stops, np.searchsorted(starts, rows).astype(np.int64)
+
+
+def word_hashes(texts: pa.Array, table: np.ndarray = LOWER, opening: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of :func:`word_spans` and the rows' offsets; with ``opening`` only that many first bytes count."""
+    data, starts, stops, offsets = word_spans(texts, table)
     if opening:
         stops = np.minimum(stops, starts + opening)
+    return span_hashes(data, starts, stops), offsets
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     out = np.empty(len(starts), np.uint64)
     done = 0
     while done < len(starts):
@@ -88,7 +103,7 @@ def word_hashes(texts: pa.Array, table: np.ndarray = LOWER, opening: int | None
         a, b = starts[done:upto] - lo, stops[done:upto] - lo
         out[done:upto] = (sums[b] - sums[a]) * _TABLES[1][a]
         done = upto
-    return mix(out), np.searchsorted(starts, rows).astype(np.int64)
+    return mix(out)
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
