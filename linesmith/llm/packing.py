@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -34,6 +35,8 @@ INNER_PENALTY = 64
 LONGEST_UNIT = 64
 #: Letters, digits and all non-ASCII bytes against ASCII punctuation; the apostrophe stays with its neighbours.
 PIECES = np.array([0 if chr(b) == "'" else 2 if 32 < b < 127 and not chr(b).isalnum() else 1 for b in range(256)], np.uint8)
+#: Texts are tokenized in batches of about this many bytes.
+BATCH_BYTES = 16 << 20
 #: Windows are settled whenever about this many tokens wait.
 STREAM = 1 << 19
 
@@ -53,22 +56,34 @@ class StreamTokenizer:
         self.sentence_ends[stops] = True
         self._specials = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and how many each text has; a few texts at a time, as full encodings are large."""
+        sizes, flat = [], [np.empty(0, np.uint32)]
+        for i in range(0, len(texts), 5000):
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(texts[i : i + 5000], add_special_tokens=False)]
+            sizes += map(len, found)
+            flat.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        return np.concatenate(flat), np.array(sizes, np.int64)
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, then :data:`END`."""
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        done = 0
+        while done < len(texts):
+            upto = max(done + 1, int(np.searchsorted(sizes, (sizes[done - 1] if done else 0) + BATCH_BYTES, side="right")))
+            yield from self._batch_ids(texts.slice(done, upto - done))
+            done = upto
+
+    def _batch_ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         data, starts, stops, offsets = word_spans(texts, kinds=PIECES)
         _, first, back = np.unique(span_hashes(data, starts, stops), return_index=True, return_inverse=True)
         raw = data.tobytes()
-        found = self._encode([raw[a:b].decode() for a, b in zip(starts[first].tolist(), stops[first].tolist())])
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+        flat, sizes = self._encode([raw[a:b].decode() for a, b in zip(starts[first].tolist(), stops[first].tolist())])
         begins = np.cumsum(sizes) - sizes
         for row, (lo, hi) in enumerate(zip(offsets, offsets[1:])):
             text = texts[row].as_py() if hi - lo > 2 and b"<|" in raw[starts[lo] : stops[hi - 1]] else ""
             if any(s in text for s in self._specials):
-                ids = np.array(self._encode([text])[0], np.uint32)
+                ids, _ = self._encode([text])
             else:
                 pieces = back[lo:hi]
                 n = sizes[pieces]
