@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -36,7 +37,7 @@ LONGEST_UNIT = 64
 #: Letters, digits and all non-ASCII bytes against ASCII punctuation; the apostrophe stays with its neighbours.
 PIECES = np.array([0 if chr(b) == "'" else 2 if 32 < b < 127 and not chr(b).isalnum() else 1 for b in range(256)], np.uint8)
 #: Texts are tokenized in batches of about this many bytes.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 32 << 20
 #: Windows are settled whenever about this many tokens wait.
 STREAM = 1 << 19
 
@@ -76,7 +77,9 @@ class StreamTokenizer:
 
     def _batch_ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         data, starts, stops, offsets = word_spans(texts, kinds=PIECES)
-        _, first, back = np.unique(span_hashes(data, starts, stops), return_index=True, return_inverse=True)
+        back, distinct = pd.factorize(span_hashes(data, starts, stops))
+        first = np.empty(len(distinct), np.int64)
+        first[back] = np.arange(len(back))
         raw = data.tobytes()
         flat, sizes = self._encode([raw[a:b].decode() for a, b in zip(starts[first].tolist(), stops[first].tolist())])
         begins = np.cumsum(sizes) - sizes
@@ -132,16 +135,17 @@ def possible_cuts(ids: np.ndarray, ends: np.ndarray, sentence_ends: np.ndarray)
     return cuts, penalty[cuts]
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, with_ids: bool = True) -> DataFrame:
     """Pieces of ``docs`` (doc_id, text), each in one place of one sequence of at most ``length`` tokens.
 
     A null or empty text is its end token alone.  Columns: doc_id, start (the document's
     tokens before the piece), length, ids_crc32 (of the piece's ids as little-endian 32-bit
-    numbers), doc_tokens, sequence_id, offset (tokens before it in the sequence), ids.
+    numbers), doc_tokens, sequence_id, offset (tokens before it in the sequence) and, unless
+    left out, ids.
     Repeated rows are packed as often as they occur.  ``tokenizer_path`` must be readable
     on every executor.
     """
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * with_ids
 
     def pack(batches):
         tokenizer = StreamTokenizer(tokenizer_path)
@@ -172,7 +176,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH) -
                     if not offset:
                         window = low
                     part = own[a:b]
-                    rows.append((name, start + a, b - a, zlib.crc32(part.astype("<u4").tobytes()), total, sequence, offset, part))
+                    rows.append((name, start + a, b - a, zlib.crc32(part.astype("<u4").tobytes()), total, sequence, offset, part)[: len(names)])
                     low += b - a
                     doc += b == len(own)
                 sequence += 1
@@ -182,7 +186,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH) -
                 used = low - int(begins[doc])
                 left[0] = (name, start + used, total, own[used:])
             waiting = left
-            kinds = [pa.int64()] * 7 + [pa.list_(pa.int32())]
+            kinds = [pa.int64()] * 7 + [pa.list_(pa.int32())] * with_ids
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
         held = 0
@@ -197,5 +201,5 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH) -
         if waiting:
             yield settle(True)
 
-    kinds = ", ".join(f"{x} long" for x in names[:-1])
-    return docs.select("doc_id", "text").mapInArrow(pack, f"{kinds}, ids array<int>")
+    kinds = ", ".join(f"{x} {'array<int>' if x == 'ids' else 'long'}" for x in names)
+    return docs.select("doc_id", "text").mapInArrow(pack, kinds)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linesmith.llm.language_model import fit_katz, score_texts
 from linesmith.llm.mixing import mix_documents
 from linesmith.llm.packing import pack_documents
 from linesmith.llm.quality import judge_quality
@@ -79,7 +80,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 4096 tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), default_tokenizer()).drop("ids")
+    return pack_documents(read_table(spark, tables_dir, "documents"), default_tokenizer(), with_ids=False)
 
 
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +91,12 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document is taken so that the sources reach their target words."""
     return mix_documents(read_table(spark, tables_dir, "documents"), ["doc_id", "source"])
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of all documents under a model of four fifths of them; ``held_out`` marks the rest."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = fit_katz(docs, ~F.col("held_out"))
+    scored = score_texts(docs, model, ["doc_id", "held_out"])
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
