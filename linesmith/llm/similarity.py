@@ -37,6 +37,8 @@ from linesmith.llm.wordhash import shingle_hashes, word_hashes
 
 #: The most common shingles, up to this many, are known to every task for the rare-first order.
 COMMON_SHINGLES = 1 << 18
+#: Size of the table that spares a join rows without a match.
+FILTER_BITS = 1 << 20
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -178,6 +180,18 @@ def _remaining_pairs(stars: DataFrame, components: DataFrame, percent: int) -> D
     return pairs.select(F.least("b_x", "b_y").alias("a"), F.greatest("b_x", "b_y").alias("b")).distinct()
 
 
+def _maybe_among(rows: DataFrame, key: str) -> F.Column:
+    """Whether a key may be among ``rows``: a bit per hash value, in a table of fixed size.
+
+    It only spares the following join rows that cannot match; the join decides.
+    """
+    slot = F.pmod(key, F.lit(FILTER_BITS))
+    bits = rows.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("at"))
+    bits = dict(bits.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).collect())
+    table = F.split(F.lit(",".join(str(bits.get(i, 0)) for i in range(FILTER_BITS // 64))), ",").cast("array<bigint>")
+    return F.getbit(F.get(table, F.floor(slot / 64).cast("int")), (slot % 64).cast("int")) == 1
+
+
 def similarity_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(doc_id, row_key, n, component) for every row; ``component`` is null for texts without words."""
     spark = docs.sparkSession
@@ -206,8 +220,9 @@ def similarity_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     pairs = entries.join(leaders, "shingle").where("a != class").select("a", F.col("class").alias("b")).distinct()
 
     rows = profiles.join(classes.select("class"), "class", "left_semi").groupBy("class").agg(F.min("row_key").alias("row_key"))
-    texts = docs.join(rows, "row_key").groupBy("class").agg(F.first("text").alias("text"))
-    texts = stored(texts, "texts")
+    texts = docs.where(_maybe_among(rows, "row_key")).join(rows, "row_key")
+    # Grouping by the join's key as well needs no further shuffle of the texts.
+    texts = stored(texts.groupBy("row_key", "class").agg(F.first("text").alias("text")).drop("row_key"), "texts")
 
     stars = stored(_compared(pairs, texts, common, width, percent), "stars")
     links = stars.where("linked").select("a", "b")
