@@ -74,7 +74,8 @@ def _multipliers(sizes: DataFrame, sources: pd.DataFrame) -> np.ndarray:
         low, high = np.where(error < 0, now, low), np.where(error > 0, now, high)
         step = np.clip(-error / np.maximum(got["slope"].to_numpy(float), 1e-300), -8 * scale, 8 * scale)
         new = now + step
-        middle = np.where(np.isfinite(low + high), (low + high) / 2, new)
+        with np.errstate(invalid="ignore"):
+            middle = np.where(np.isfinite(low) & np.isfinite(high), (low + high) / 2, new)
         now = np.where(done, now, np.where((new > low) & (new < high), new, middle))
     return now
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linesmith.llm.storage import stored
@@ -42,6 +43,15 @@ def balanced_map(slot_bytes: list[int], shards: int, before: list[int] | None =
     return shard_of
 
 
+def _saved(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def shard_documents(docs: DataFrame, shards: int, map_path: str | None = None) -> DataFrame:
     """(doc_id, size, text_crc32, shard, position, virtual_slot) for every row of ``docs`` (doc_id, text).
 
@@ -62,10 +72,8 @@ def shard_documents(docs: DataFrame, shards: int, map_path: str | None = None) -
 
     used = {r[0]: (r[1], r[2]) for r in rows.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect()}
     version, before = 0, None
-    if map_path is None:
-        map_path = work_dir(spark, "slot-map")
-    else:
-        maps = spark.read.parquet(map_path)
+    map_path = map_path or work_dir(spark, "slot-map")
+    if (maps := _saved(spark, map_path)) is not None:
         version = maps.agg(F.max("version")).first()[0]
         before = [r[0] for r in maps.where(F.col("version") == version).orderBy("virtual_slot").select("shard").collect()]
     shard_of = balanced_map([used.get(s, (0, 0))[0] for s in range(SLOTS)], shards, before)
