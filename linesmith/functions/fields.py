@@ -55,12 +55,12 @@ def quoted_fields(line: Column | str, sep: str = ",") -> Column:
     quote) and may hold the separator; any other field is taken as written.
     """
     q = re.escape(sep)
-    field = rf'{q}("(?:[^"]|"")*+"(?={q}|\z)|[^{q}]*)'
+    field = rf'{q}("[^"]*+(?:""[^"]*+)*+"(?={q}|\z)|[^{q}]*)'
     raw = F.regexp_extract_all(F.concat(F.lit(sep), _col(line)), F.lit(field), 1)
     unquoted = F.transform(
         raw,
         lambda c: F.when(
-            c.rlike(r'\A"(?:[^"]|"")*"\z'),
+            c.rlike(r'\A"[^"]*+(?:""[^"]*+)*+"\z'),
             F.replace(c.substr(F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(c),
     )

@@ -75,7 +75,9 @@ def rank_by_distance(scored: DataFrame, ties_by_label: bool = True) -> DataFrame
     otherwise their order is left open.
     """
     order = [F.col("distance"), F.col("label")] if ties_by_label else [F.col("distance")]
-    return rank_by(scored.select("label", "distance"), order, "rank")
+    # The row's own number comes last, so rows at one distance can lie in several sorted partitions.
+    scored = scored.select("label", "distance", F.monotonically_increasing_id().alias("tie"))
+    return rank_by(scored, [*order, F.col("tie")], "rank").drop("tie")
 
 
 # The most query points read to the driver and embedded in a plan.

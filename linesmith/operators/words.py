@@ -145,13 +145,11 @@ def line_token_stats(lines: DataFrame, key: str = "source", line: str = "line")
     each line carries the line's own figures, and two aggregation levels,
     per group and word and then per group, combine inside the tasks.
     """
-    tokens = word_tokens(line)
-    exploded = lines.select(
-        key,
-        F.col(line).isNull().alias("_null"),
-        F.when(F.col(line).isNull(), F.lit(0)).otherwise(F.size(tokens)).alias("_n"),
-        F.posexplode_outer(tokens).alias("_pos", "word"),
-    )
+    # The explode carries the line's size along, so the line itself is not tokenized again per token.
+    sized = lambda ws: F.transform(ws, lambda w, i: F.struct(w.alias("word"), i.alias("_pos"), F.size(ws).alias("_n")))
+    tokens = F.transform(F.array(word_tokens(line)), sized)[0]
+    exploded = lines.select(key, F.col(line).isNull().alias("_null"), F.explode_outer(tokens).alias("_token"))
+    exploded = exploded.select(key, "_null", "_token.word", "_token._pos", F.coalesce("_token._n", F.lit(0)).alias("_n"))
     first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
     per_word = exploded.groupBy(key, "word").agg(
         F.count_if(first).alias("rows"),

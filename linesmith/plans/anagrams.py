@@ -42,6 +42,11 @@ def anagram_group_size_histogram(spark: SparkSession, tables_dir: str) -> DataFr
 
 # DuckDB statements of what the reports above return, over views named like the
 # tables.  The tests run them next to the Spark plans and compare the rows.
+def anagram_member_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``signature, member, n``: every distinct phrase once, so a very common one stays a short row."""
+    return A.member_counts(A.folded_members(phrase_lines(spark, tables_dir)))
+
+
 _WS = r"\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
 CLEAN_PHRASES_SQL = rf"""
@@ -79,3 +84,6 @@ FROM sizes ORDER BY rank LIMIT 20"""
 ANAGRAM_GROUP_SIZE_HISTOGRAM_SQL = f"""WITH {CLEAN_PHRASES_SQL}
 SELECT distinct_members AS k, count(*)::BIGINT AS groups, sum(occurrences)::BIGINT AS lines
 FROM sizes GROUP BY distinct_members"""
+
+ANAGRAM_MEMBER_COUNTS_SQL = f"""WITH {CLEAN_PHRASES_SQL}
+SELECT signature, member, count(*)::BIGINT AS n FROM folded WHERE member <> '' GROUP BY signature, member"""

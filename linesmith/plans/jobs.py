@@ -57,6 +57,12 @@ def anagram_groups_folded_job(spark: SparkSession, input_path: str, output_path:
     write_key_values(groups, output_path, "signature", "members", mode)
 
 
+def anagram_member_counts_job(spark: SparkSession, input_path: str, output_path: str, mode: str = "overwrite") -> None:
+    """Write ``signature<TAB>member<TAB>n`` lines, one per distinct member, sorted."""
+    counts = A.member_counts(A.folded_members(scan_lines(spark, input_path))).orderBy("signature", "member")
+    replace_output(counts.select(F.concat_ws("\t", "signature", "member", "n").alias("line")), output_path, mode)
+
+
 def distance_ranking_job(
     spark: SparkSession, input_path: str, output_path: str, point=N.DEFAULT_QUERY_POINT, mode: str = "overwrite"
 ) -> None:
@@ -66,7 +72,7 @@ def distance_ranking_job(
     """
     rows = V.load_vectors_lenient(scan_lines(spark, input_path)).where(F.col("label") != "")
     scored = N.distance_to_point(rows, point).select("label", "distance")
-    out = scored.orderBy("distance", "label")
+    out = scored.withColumn("tie", F.monotonically_increasing_id()).orderBy("distance", "label", "tie")
     write_key_values(out, output_path, "label", "distance", mode, sort=False)
 
 
@@ -78,7 +84,7 @@ def distance_ranking_strict_job(
     from linesmith.plans.vectors import strict_scores
 
     scored = strict_scores(scan_lines(spark, input_path)).select("label", "distance")
-    write_key_values(scored.orderBy("distance", "label"), output_path, "label", "distance", mode, sort=False)
+    write_key_values(scored.withColumn("tie", F.monotonically_increasing_id()).orderBy("distance", "label", "tie"), output_path, "label", "distance", mode, sort=False)
 
 
 def feature_means_job(spark: SparkSession, input_path: str, output_path: str, mode: str = "errorifexists") -> None:
@@ -162,7 +168,7 @@ def mean_center_resumable_job(spark: SparkSession, input_path: str, work_path: s
 
 def read_vector_output(spark: SparkSession, path: str) -> DataFrame:
     """``seq, label, features`` of a folder of ``label,v1,...,vn`` lines, in file order."""
-    lines = scan_lines_positioned(spark, path)
+    lines = scan_lines_positioned(spark, path, "\n")
     rows = V.load_vectors_lenient(lines, min_features=0, strip=False)
     return with_ordinal(rows, POSITION, "seq").select("seq", "label", "features")
 

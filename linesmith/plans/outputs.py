@@ -21,7 +21,7 @@ from linesmith.sources.text_files import POSITION, scan_lines_positioned
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line``: the lines of a text folder."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def write_key_values(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def replace_output(spark: SparkSession, tables_dir: str, path: str, mode: str =
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``seq, line``: the lines of a text folder numbered in file order."""
-    lines = scan_lines_positioned(spark, path)
+    lines = scan_lines_positioned(spark, path, "\n")
     return with_ordinal(lines, POSITION, "seq").select("seq", "line")
 
 
@@ -80,7 +80,9 @@ def distance_ranking_lines(spark: SparkSession, tables_dir: str, path: str | Non
     (ties by label); return ``rank, line`` read back in file order."""
     path = path or work_dir(spark, "ranking")
     scored = vector_reports.labelled_scores(spark, tables_dir).select("label", "distance")
-    sinks.write_key_values(scored.orderBy("distance", "label"), path, "label", "distance", sort=False)
+    # The row's own number splits equal distances over several sorted files.
+    scored = scored.withColumn("tie", F.monotonically_increasing_id()).orderBy("distance", "label", "tie")
+    sinks.write_key_values(scored, path, "label", "distance", sort=False)
     return numbered_lines(spark, path).withColumnRenamed("seq", "rank")
 
 

@@ -47,7 +47,9 @@ def vector_line(label: Column | str = "label", features: Column | str = "feature
     """
     label = F.col(label) if isinstance(label, str) else label
     features = F.col(features) if isinstance(features, str) else features
-    return F.concat_ws(",", csv_label(label), F.transform(features, lambda x: x.cast("string")))
+    line = F.concat_ws(",", csv_label(label), F.transform(features, lambda x: x.cast("string")))
+    # An empty label alone is quoted, so its line differs from a blank one.
+    return F.when(line == "", F.lit('""')).otherwise(line)
 
 
 def write_vector_rows(df: DataFrame, path: str, order: str = "seq", mode: str = "overwrite") -> None:

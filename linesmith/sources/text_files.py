@@ -21,9 +21,13 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def scan_lines_positioned(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Lines with a sortable position: ``file_path, block_start, split_seq, line``."""
-    return spark.read.text(path).select(
+def scan_lines_positioned(spark: SparkSession, path: str | list[str], line_sep: str | None = None) -> DataFrame:
+    """Lines with a sortable position: ``file_path, block_start, split_seq, line``.
+
+    With ``line_sep`` only that ends a line.  Output of :mod:`linesmith.sources.sinks` is
+    read back with a line feed, since its fields may hold a CR.
+    """
+    return spark.read.text(path, lineSep=line_sep).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("split_seq"),

@@ -12,6 +12,7 @@ CASES = [
     (A.anagram_signatures_folded, A.ANAGRAM_SIGNATURES_FOLDED_SQL),
     (A.anagram_groups, A.ANAGRAM_GROUPS_SQL),
     (A.anagram_groups_folded, A.ANAGRAM_GROUPS_FOLDED_SQL),
+    (A.anagram_member_counts, A.ANAGRAM_MEMBER_COUNTS_SQL),
     (A.largest_anagram_groups, A.LARGEST_ANAGRAM_GROUPS_SQL),
     (A.anagram_group_size_histogram, A.ANAGRAM_GROUP_SIZE_HISTOGRAM_SQL),
 ]

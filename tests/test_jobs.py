@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from linesmith.plans import jobs
+from linesmith.sources.sinks import write_vector_rows
 
 BOM = "﻿"
 
@@ -29,13 +30,8 @@ def read_output(folder) -> list[str]:
     return lines
 
 
-# Token counts of a six-line sample: (count, words).
-WORD_SAMPLE = [
-    (6, [".", "I", "do", "like", "not"]),
-    (5, ["them"]),
-    (2, ["a"]),
-    (1, [",", "Sam-I-am", "and", "anywhere", "eggs", "green", "ham", "here", "house", "in", "mouse", "or", "there", "with"]),
-]
+# Words and how often the made-up text repeats them.
+WORD_SAMPLE = [(7, ["river", "the", ";"]), (4, ["stone"]), (2, ["Heron"]), (1, ["mill-pond", "mist", ")"])]
 
 
 def word_sample_text() -> str:
@@ -52,50 +48,50 @@ def test_word_count_job_sorted_and_replacing(spark, tmp_path):
     lines = read_output(out)
     expected = {w: n for n, ws in WORD_SAMPLE for w in ws}
     assert dict((k, int(v)) for k, v in (l.split("\t") for l in lines)) == expected
-    assert sum(expected.values()) == 51 and len(lines) == 21
-    assert [l.split("\t")[0] for l in lines][:5] == [",", ".", "I", "Sam-I-am", "a"]
+    assert sum(expected.values()) == 30 and len(lines) == 8
+    assert [l.split("\t")[0] for l in lines][:5] == [")", ";", "Heron", "mill-pond", "mist"]
 
 
 def test_anagram_groups_job(spark, tmp_path):
-    phrases = ["captain over rome", "lives", "cat", "banana", "emperor octavian", "act", "tac", "elvis"]
+    phrases = ["garden", "dirty room", "night", "plum", "danger", "dormitory", "thing", "gander"]
     src = write(tmp_path / "in", "anagrams.txt", "\n".join(phrases) + "\n")
     out = str(tmp_path / "out")
     jobs.anagram_groups_job(spark, src, out)
     assert read_output(out) == [
-        "aaabnn\tbanana",
-        "aaceeimnooprrtv\tcaptain over rome, emperor octavian",
-        "act\tact, cat, tac",
-        "eilsv\telvis, lives",
+        "adegnr\tdanger, gander, garden",
+        "dimoorrty\tdirty room, dormitory",
+        "ghint\tnight, thing",
+        "lmpu\tplum",
     ]
 
 
 def test_distance_ranking_job_bom_crlf(spark, tmp_path):
-    text = BOM + "A,1.00,2.00\r\nB,2.00,4.00\r\nC,5.00,6.00\r\nD,1.50,1.50\r\nE,3.00,3.00"
+    text = BOM + "fir,2,5\r\nelm,5,7\r\nyew,2.5,3\r\nash,2,1\r\noak,-1,-1"
     src = write(tmp_path / "in", "knn.csv", text)
     out = str(tmp_path / "out")
     jobs.distance_ranking_job(spark, src, out)
     got = [(l.split("\t")[0], float(l.split("\t")[1])) for l in read_output(out)]
     assert got == [
-        ("B", 1.0),
-        ("E", 1.0),
-        ("A", 1.4142135623730951),
-        ("D", 1.5811388300841898),
-        ("C", 4.242640687119285),
+        ("yew", 0.5),
+        ("ash", 2.0),
+        ("fir", 2.0),
+        ("elm", 5.0),
+        ("oak", 5.0),
     ]
 
 
-CENTER_SAMPLE = BOM + "A,1,2,3\r\nE,5,6,7\r\nB,2,3,4\r\nC,3,4,5\r\nD,4,5,6"
-CENTERED = ["A,-2.0,-2.0,-2.0", "E,2.0,2.0,2.0", "B,-1.0,-1.0,-1.0", "C,0.0,0.0,0.0", "D,1.0,1.0,1.0"]
+CENTER_SAMPLE = BOM + "u,2,10,-1\r\nv,4,30,1\r\nw,9,20,0"
+CENTERED = ["u,-3.0,-10.0,-1.0", "v,-1.0,10.0,1.0", "w,4.0,0.0,0.0"]
 
 
 def test_feature_means_job_refuses_existing_output(spark, tmp_path):
     src = write(tmp_path / "in", "n.csv", CENTER_SAMPLE)
     out = str(tmp_path / "means")
     jobs.feature_means_job(spark, src, out)
-    assert read_output(out) == ["feature1\t3.0", "feature2\t4.0", "feature3\t5.0"]
+    assert read_output(out) == ["feature1\t5.0", "feature2\t20.0", "feature3\t0.0"]
     with pytest.raises(AnalysisException):
         jobs.feature_means_job(spark, src, out)
-    assert read_output(out) == ["feature1\t3.0", "feature2\t4.0", "feature3\t5.0"]
+    assert read_output(out) == ["feature1\t5.0", "feature2\t20.0", "feature3\t0.0"]
 
 
 def test_mean_center_job_keeps_input_order(spark, tmp_path):
@@ -122,13 +118,13 @@ def test_mean_center_job_orders_several_files(spark, tmp_path):
 
 def test_mean_center_saved_means_job_tab_and_legacy(spark, tmp_path):
     src = write(tmp_path / "in", "n.csv", CENTER_SAMPLE)
-    means = write(tmp_path / "m", "means.txt", "feature1\t3.0\nfeature2\t4.0\nfeature3\t5.0\n")
+    means = write(tmp_path / "m", "means.txt", "feature1\t5.0\nfeature2\t20.0\nfeature3\t0.0\n")
     out = str(tmp_path / "out")
     jobs.mean_center_saved_means_job(spark, src, means, out)
     assert read_output(out) == CENTERED
-    legacy = write(tmp_path / "legacy", "means.txt", "0\t3.0\n1\t4.0\n2\t5.0\n")
+    legacy = write(tmp_path / "legacy", "means.txt", "0\t5.0\n1\t20.0\n2\t0.0\n")
     jobs.mean_center_saved_means_job(spark, src, legacy, out)
-    assert read_output(out) == ["A", "E", "B", "C", "D"]
+    assert read_output(out) == ["u", "v", "w"]
 
 
 def test_mean_center_saved_means_job_fails_on_bad_mean(spark, tmp_path):
@@ -152,7 +148,7 @@ def test_mean_center_resumable_reuses_written_means(spark, tmp_path):
     src = write(tmp_path / "in", "n.csv", CENTER_SAMPLE)
     work = str(tmp_path / "work")
     first = jobs.mean_center_resumable_job(spark, src, work, str(tmp_path / "out1")).collect()
-    assert [r["features"] for r in first][0] == [-2.0, -2.0, -2.0]
+    assert [r["features"] for r in first][0] == [-3.0, -10.0, -1.0]
     again = jobs.mean_center_resumable_job(spark, src, work, str(tmp_path / "out2")).collect()
     assert [tuple(r) for r in first] == [tuple(r) for r in again]
     # Committed means from an interrupted run are used as they are, not recomputed.
@@ -161,8 +157,8 @@ def test_mean_center_resumable_reuses_written_means(spark, tmp_path):
         f"{other}/means"
     )
     resumed = jobs.mean_center_resumable_job(spark, src, other, str(tmp_path / "out3")).collect()
-    assert resumed[0]["features"] == [0.5, 2.0, 3.0 - 1e7]
-    assert read_output(tmp_path / "out3")[0] == "A,0.5,2.0,-9999997.0"
+    assert resumed[0]["features"] == [1.5, 10.0, -1.0 - 1e7]
+    assert read_output(tmp_path / "out3")[0] == "u,1.5,10.0,-1.0000001E7"
 
 
 def test_table_jobs_write_what_the_reports_return(spark, sf001, tmp_path):
@@ -196,3 +192,17 @@ def test_saved_means_with_a_bad_mean_fail(spark, sf001):
         V.load_means(spark, sf001, "means/run_2026_02_20/part-r-00000").collect()
     legacy = {r["feature"] for r in V.load_means(spark, sf001, "means/legacy/means.txt").collect()}
     assert legacy == {"0", "1", "2", "3", "4"}
+
+
+def test_written_rows_read_back(spark, tmp_path):
+    rows = [(1, "", []), (2, "a\rb", [1.5]), (3, 'x, "y"', [-0.25, 2.0]), (4, "z", [])]
+    df = spark.createDataFrame(rows, "seq long, label string, features array<double>")
+    write_vector_rows(df, str(tmp_path / "out"))
+    got = [(r["label"], r["features"]) for r in jobs.read_vector_output(spark, str(tmp_path / "out")).orderBy("seq").collect()]
+    assert got == [r[1:] for r in rows]
+
+
+def test_anagram_member_counts_job(spark, tmp_path):
+    src = write(tmp_path / "in", "a.txt", "Plum\nplum\nlump\nplum\n")
+    jobs.anagram_member_counts_job(spark, src, str(tmp_path / "out"))
+    assert read_output(tmp_path / "out") == ["lmpu\tPlum\t1", "lmpu\tlump\t1", "lmpu\tplum\t2"]

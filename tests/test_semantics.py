@@ -173,11 +173,11 @@ def test_word_counts_split_evenly(spark):
 
 
 def test_nearest_neighbors_pipeline(spark):
-    # Labels A..E in file order; the query point is (2.0, 3.0).
-    df = lines_df(spark, ["A,1.00,2.00", "B,2.00,4.00", "C,5.00,6.00", "D,1.50,1.50", "E,3.00,3.00"])
+    # The query point is (2.0, 3.0).
+    df = lines_df(spark, ["fir,2,5", "elm,5,7", "yew,2.5,3", "ash,2,1"])
     for lenient in (False, True):
         got = [(r["label"], r["distance"]) for r in N.nearest_neighbors(df, lenient=lenient).collect()]
-        assert [g[0] for g in got] == ["B", "E", "A", "D", "C"]
+        assert [g[0] for g in got] == ["yew", "ash", "fir", "elm"]
     with pytest.raises(Exception, match="fewer features"):
         N.nearest_neighbors(lines_df(spark, ["A,1"]), lenient=False).collect()
     short = N.nearest_neighbors(lines_df(spark, ["C,5", "", "B,3,x"]), lenient=True).collect()
@@ -185,15 +185,13 @@ def test_nearest_neighbors_pipeline(spark):
 
 
 def test_mean_center_pipeline(spark):
-    df = lines_df(spark, ["A,1,2,3", "E,5,6,7", "B,2,3,4", "C,3,4,5", "D,4,5,6"])
+    df = lines_df(spark, ["u,2,10,-1", "v,4,30,1", "w,9,20,0"])
     for lenient in (False, True):
         got = [(r["seq"], r["label"], r["features"]) for r in C.mean_center(df, ["id"], lenient=lenient).collect()]
         assert got == [
-            (1, "A", [-2.0, -2.0, -2.0]),
-            (2, "E", [2.0, 2.0, 2.0]),
-            (3, "B", [-1.0, -1.0, -1.0]),
-            (4, "C", [0.0, 0.0, 0.0]),
-            (5, "D", [1.0, 1.0, 1.0]),
+            (1, "u", [-3.0, -10.0, -1.0]),
+            (2, "v", [-1.0, 10.0, 1.0]),
+            (3, "w", [4.0, 0.0, 0.0]),
         ]
 
 
@@ -228,20 +226,20 @@ def test_nearest_others_with_fewer_rows_than_k(spark):
 
 
 def test_tab_separated_rows_and_a_means_file_with_other_keys(spark):
-    rows = ["A\t1\t2\t3", "E\t5\t6\t7", "B\t2\t3\t4", "C\t3\t4\t5", "D\t4\t5\t6"]
+    rows = ["u\t2\t10\t-1", "v\t4\t30\t1", "w\t9\t20\t0"]
     df = lines_df(spark, rows)
     # With commas as separator each line is a label only, and there is nothing to average.
     assert C.feature_means(V.unpivot_cells(df)).count() == 0
     tabbed = [(r["label"], r["features"]) for r in C.mean_center(df, ["id"], lenient=True, sep="\t").collect()]
-    assert tabbed[0] == ("A", [-2.0, -2.0, -2.0]) and tabbed[-1] == ("D", [1.0, 1.0, 1.0])
+    assert tabbed[0] == ("u", [-3.0, -10.0, -1.0]) and tabbed[-1] == ("w", [4.0, 0.0, 0.0])
     # Saved means keyed 0, 1, 2 match no feature name.
-    legacy = spark.createDataFrame([("0", 3.0), ("1", 4.0), ("2", 5.0)], "feature string, mean double")
+    legacy = spark.createDataFrame([("0", 5.0), ("1", 20.0), ("2", 0.0)], "feature string, mean double")
     strict = C.center(C.strict_prefix_rows(df, sep="\t"), legacy, drop_missing=True)
-    assert [r["features"] for r in strict.collect()] == [[]] * 5
+    assert [r["features"] for r in strict.collect()] == [[]] * 3
     kept = C.center(V.load_vectors_lenient(df, sep="\t"), legacy, drop_missing=False)
-    assert [r["features"] for r in kept.orderBy("id").collect()][0] == [1.0, 2.0, 3.0]
+    assert [r["features"] for r in kept.orderBy("id").collect()][0] == [2.0, 10.0, -1.0]
     uncovered = {r["feature"]: r["n"] for r in C.features_without_mean(V.unpivot_cells(df, sep="\t"), legacy).collect()}
-    assert uncovered == {"feature1": 5, "feature2": 5, "feature3": 5}
+    assert uncovered == {"feature1": 3, "feature2": 3, "feature3": 3}
 
 
 def test_nearest_others_with_a_tight_cluster_and_a_huge_value(spark):
@@ -253,3 +251,12 @@ def test_nearest_others_with_a_tight_cluster_and_a_huge_value(spark):
     rows = spark.createDataFrame([(i, v) for i, v in points.items()], "row_id long, features array<double>")
     got = {(r[0], r[1], r[2], float(f"{r[3]:.12g}")) for r in N.nearest_others(rows, 3).collect()}
     assert got == brute_force_others(points, 3)
+
+
+def test_long_quoted_label_and_long_line(spark):
+    label = "ab" * 10_000
+    df = lines_df(spark, [f'"{label}",1', f'"{label}""{label}",2'])
+    got = [r["label"] for r in V.load_vectors_lenient(df).orderBy("id").collect()]
+    assert got == [label, f'{label}"{label}']
+    lines = spark.createDataFrame([("s", "w " * 20_000), ("s", ""), ("s", None)], "source string, line string")
+    assert tuple(W.line_token_stats(lines).first()) == ("s", 3, 1, 20_000, 1, 20_000)
