@@ -10,7 +10,7 @@ How the join works:
    Only classes are compared.
 2. Shingles are ordered rare first.  Two sets that link share one of their first
    ``n - ceil(t * n) + 1`` shingles, so classes meet on those alone.
-3. All classes that meet on a shingle are compared once with one of them, the
+3. All classes of similar size that meet on a shingle are compared once with one of them, the
    leader: the class with the fewest shingles of its own, usually the original of a
    family of copies.  Comparing everyone with everyone would grow with the square
    of the family.
@@ -23,6 +23,7 @@ How the join works:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -215,11 +216,16 @@ def similarity_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     # The more of its prefix others share, the more central a class is.
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     classes = entries.groupBy("class", "n").agg((F.count("*") / F.first(prefix)).alias("central"))
-    leaders = entries.join(classes, ["class", "n"]).groupBy("shingle")
+    # Sets that link differ in size by at most one step, so each step meets the next one only.
+    step = F.floor(F.log("n") / (1.01 * math.log(100 / min(percent, 99)))).cast("int")
+    sized = entries.withColumn("step", F.explode(F.array(step, step + 1)))
+    leaders = sized.join(classes, ["class", "n"]).groupBy("shingle", "step")
     leaders = leaders.agg(F.max(F.struct("central", "class")).getField("class").alias("a"))
-    pairs = entries.join(leaders, "shingle").where("a != class").select("a", F.col("class").alias("b")).distinct()
+    pairs = sized.join(leaders, ["shingle", "step"]).where("a != class").select("a", F.col("class").alias("b"))
+    pairs = stored(pairs.distinct(), "pairs")
 
-    rows = profiles.join(classes.select("class"), "class", "left_semi").groupBy("class").agg(F.min("row_key").alias("row_key"))
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    rows = profiles.join(compared, "class", "left_semi").groupBy("class").agg(F.min("row_key").alias("row_key"))
     texts = docs.where(_maybe_among(rows, "row_key")).join(rows, "row_key")
     # Grouping by the join's key as well needs no further shuffle of the texts.
     texts = stored(texts.groupBy("row_key", "class").agg(F.first("text").alias("text")).drop("row_key"), "texts")
