@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from linesmith.llm.components import connected_components
 from linesmith.llm.storage import stored
-from linesmith.llm.wordhash import shingle_hashes, word_hashes
+from linesmith.llm.wordhash import shingle_hashes, sorted_distinct, word_hashes
 
 #: The most common shingles, up to this many, are known to every task for the rare-first order.
 COMMON_SHINGLES = 1 << 18
@@ -46,7 +46,7 @@ def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes, sorted."""
     words, offsets = word_hashes(texts)
     for lo, hi in zip(offsets, offsets[1:]):
-        yield np.unique(shingle_hashes(words[lo:hi], width))
+        yield sorted_distinct(shingle_hashes(words[lo:hi], width))
 
 
 def _set_hash(shingles: np.ndarray) -> int:
@@ -145,7 +145,9 @@ def _compared(pairs: DataFrame, texts: DataFrame, common, width: int, percent: i
                 )
 
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64())]
+    # Only texts in use are shuffled; few of them are leaders.
     a, b = (texts.select(F.col("class").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    a = a.join(pairs.select("a").distinct(), "a", "left_semi")
     rows = pairs.select("a", "b").join(b, "b").join(a, "a").select("a", "text_a", "b", "text_b")
     return rows.mapInArrow(compare, "a long, b long, n long, shared long, linked boolean, own array<long>")
 
@@ -206,12 +208,14 @@ def similarity_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     profiles = profiles.where("shingle is null").drop("shingle", "seen")
 
     entries = _prefixes(docs, common, width, percent)
-    # Whether a shingle is shared is known for the common ones, so no long list of classes is gathered here.
-    lists = entries.where("not known").selectExpr(
-        "*", "min(class) over (partition by shingle) lo", "max(class) over (partition by shingle) hi"
+    # Whether a shingle is shared is known for the common ones, so no long list of classes is gathered
+    # here: each of their classes is a group of its own.
+    entries = entries.withColumn("group", F.when(F.col("known"), F.col("class")))
+    entries = entries.selectExpr(
+        "*", "min(class) over (partition by shingle, group) lo", "max(class) over (partition by shingle, group) hi"
     )
-    kept = entries.where("known").unionByName(lists.where("lo < hi").drop("lo", "hi")).drop("known")
-    entries = stored(kept.distinct(), "entries")
+    kept = entries.where("known or lo < hi").dropDuplicates(["shingle", "group", "class"])
+    entries = stored(kept.select("shingle", "class", "n"), "entries")
 
     # The more of its prefix others share, the more central a class is.
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
@@ -233,7 +237,8 @@ def similarity_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     stars = stored(_compared(pairs, texts, common, width, percent), "stars")
     links = stars.where("linked").select("a", "b")
     components = connected_components(links)
-    more = _compared(_remaining_pairs(stars, components, percent), texts, common, width, percent)
+    remaining = stored(_remaining_pairs(stars, components, percent), "remaining")
+    more = _compared(remaining, texts, common, width, percent)
     more = stored(more.where("linked").select("a", "b"), "links")
     if not more.isEmpty():
         components = connected_components(components.toDF("a", "b").union(more))

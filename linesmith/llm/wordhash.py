@@ -115,3 +115,11 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     for i in range(n):
         out = out * BASE + words[i : len(words) - n + 1 + i]
     return mix(out)
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct ``values``, sorted; for hashes this is several times faster than ``np.unique``."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
