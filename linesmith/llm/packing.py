@@ -37,7 +37,9 @@ LONGEST_UNIT = 64
 #: Letters, digits and all non-ASCII bytes against ASCII punctuation; the apostrophe stays with its neighbours.
 PIECES = np.array([0 if chr(b) == "'" else 2 if 32 < b < 127 and not chr(b).isalnum() else 1 for b in range(256)], np.uint8)
 #: Texts are tokenized in batches of about this many bytes.
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 8 << 20
+#: A task starts its table of known pieces anew when these hold more token ids than this.
+KNOWN_IDS = 1 << 22
 #: Windows are settled whenever about this many tokens wait.
 STREAM = 1 << 19
 
@@ -46,7 +48,7 @@ class StreamTokenizer:
     """Token ids of many texts at once, for a tokenizer that never joins text across white
     space or between letters and ASCII punctuation.
 
-    Every distinct piece of a batch is tokenized once, which suits text with repeated words.
+    Every distinct piece is tokenized once and remembered, which suits text with repeated words.
     """
 
     def __init__(self, path: str):
@@ -56,6 +58,20 @@ class StreamTokenizer:
         self.sentence_ends = np.zeros(max(self._tokenizer.get_vocab_size(), END + 1), bool)
         self.sentence_ends[stops] = True
         self._specials = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._forget()
+
+    def _forget(self) -> None:
+        """Empties the table of pieces: sorted hashes, where each one's ids begin and how many it has, and all ids."""
+        self._known, self._ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self._begins, self._sizes = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        ids, sizes = self._encode(texts)
+        begins = len(self._ids) + np.cumsum(sizes) - sizes
+        known = np.append(self._known, hashes)
+        order = np.argsort(known)
+        self._known, self._ids = known[order], np.append(self._ids, ids)
+        self._begins, self._sizes = np.append(self._begins, begins)[order], np.append(self._sizes, sizes)[order]
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has; a few texts at a time, as full encodings are large."""
@@ -81,8 +97,12 @@ class StreamTokenizer:
         first = np.empty(len(distinct), np.int64)
         first[back] = np.arange(len(back))
         raw = data.tobytes()
-        flat, sizes = self._encode([raw[a:b].decode() for a, b in zip(starts[first].tolist(), stops[first].tolist())])
-        begins = np.cumsum(sizes) - sizes
+        if len(self._ids) > KNOWN_IDS:
+            self._forget()
+        new = np.flatnonzero(np.searchsorted(self._known, distinct) == np.searchsorted(self._known, distinct, side="right"))
+        self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), stops[first[new]].tolist())])
+        at = np.searchsorted(self._known, distinct)
+        begins, sizes, flat = self._begins[at], self._sizes[at], self._ids
         for row, (lo, hi) in enumerate(zip(offsets, offsets[1:])):
             text = texts[row].as_py() if hi - lo > 2 and b"<|" in raw[starts[lo] : stops[hi - 1]] else ""
             if any(s in text for s in self._specials):
