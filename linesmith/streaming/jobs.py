@@ -40,7 +40,7 @@ WINDOW_COUNTS_SCHEMA = "window_start timestamp_ntz, word string, n bigint"
 FEATURE_SUMS_SCHEMA = "feature string, total double, cells bigint"
 MEMBER_COUNTS_SCHEMA = "signature string, member string, n bigint"
 GROUPS_SCHEMA = "signature string, members string"
-FILES_SCHEMA = "file_path string"
+POSITIONS_SCHEMA = "file_path string, byte_offset bigint"
 
 
 def read_arrivals(spark: SparkSession, source: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -232,29 +232,29 @@ def anagram_groups_stream(
 ) -> StreamingQuery:
     """Keep folded anagram groups current as phrase list files arrive.
 
-    Three versioned tables live under ``tables``: ``files`` (files applied),
-    ``members`` (occurrences per signature and member) and ``groups``
-    (``signature, members``).  Rows of a file already applied are skipped, so a
-    file delivered twice adds its members once; only the groups whose members
-    changed are rebuilt and upserted.
+    Three versioned tables live under ``tables``: ``positions`` (places in files
+    whose phrase is applied), ``members`` (occurrences per signature and member)
+    and ``groups`` (``signature, members``).  A phrase delivered again is skipped,
+    and a file may arrive in parts over several batches; only the groups whose
+    members changed are rebuilt and upserted.
     """
-    files_t, members_t, groups_t = (f"{tables}/{n}" for n in ("files", "members", "groups"))
+    positions_t, members_t, groups_t = (f"{tables}/{n}" for n in ("positions", "members", "groups"))
+    place = ["file_path", "byte_offset"]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if is_committed(spark, groups_t, batch_id):
             return
-        applied = read_snapshot(spark, files_t, FILES_SCHEMA, before=batch_id)
+        applied = read_snapshot(spark, positions_t, POSITIONS_SCHEMA, before=batch_id)
         counts = read_snapshot(spark, members_t, MEMBER_COUNTS_SCHEMA, before=batch_id)
         groups = read_snapshot(spark, groups_t, GROUPS_SCHEMA, before=batch_id)
-        fresh = batch.dropDuplicates(["file_path", "byte_offset"]).join(applied, "file_path", "left_anti")
+        fresh = batch.dropDuplicates(place).join(applied, place, "left_anti")
         delta = A.member_counts(A.folded_members(cleaned(fresh)))
         new_counts = add_into(counts, delta, ["signature", "member"], ["n"])
         changed = delta.select("signature").distinct()
         rebuilt = A.group_members(new_counts.join(changed, "signature", "left_semi"))
         new_groups = groups.join(changed, "signature", "left_anti").unionByName(rebuilt)
-        new_files = applied.unionByName(fresh.select("file_path")).distinct()
         commit_snapshot(new_counts, members_t, batch_id)
-        commit_snapshot(new_files, files_t, batch_id)
+        commit_snapshot(applied.unionByName(fresh.select(place)), positions_t, batch_id)
         commit_snapshot(new_groups, groups_t, batch_id)
 
     stream = read_arrivals(spark, source, PHRASE_LINES_SCHEMA, max_files)

@@ -8,6 +8,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from linesmith.operators import anagrams as A
 from linesmith.operators import words as W
 from linesmith.sources.tables import cleaned
 from linesmith.streaming import jobs
@@ -64,6 +65,21 @@ def test_word_count_stream_survives_restart(spark, tmp_path):
     assert got == {r["word"]: r["n"] for r in W.word_count(whole).collect()}
 
 
+def test_phrase_file_that_arrives_in_parts(spark, tmp_path):
+    src = str(tmp_path / "arrivals")
+    os.makedirs(src)
+    phrases = ["stone", "notes", "Tones", "lamp", "palm", "stone"]
+    whole = spark.createDataFrame([(i, "p.txt", i * 8, p) for i, p in enumerate(phrases)], jobs.PHRASE_LINES_SCHEMA)
+    now = time.time()
+    parts = [whole.where("phrase_id < 2"), whole.where("phrase_id >= 2"), whole]
+    for i, part in enumerate(parts):
+        deliver(part, src, f"part{i}", now + i)
+    jobs.anagram_groups_stream(spark, src, str(tmp_path / "ckpt"), str(tmp_path / "tables"), max_files=1)
+    got = {tuple(r) for r in jobs.anagram_groups_table(spark, str(tmp_path / "tables")).collect()}
+    assert got == {tuple(r) for r in A.anagram_groups_folded(cleaned(whole)).collect()}
+    assert len(got) == 2
+
+
 def test_windowed_stream_in_a_half_hour_time_zone(spark, tmp_path):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
