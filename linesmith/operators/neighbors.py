@@ -5,12 +5,10 @@ another width is still comparable.  A ranking of all rows is a global sort
 (range-partitioned, parallel); numbering it uses the ordinal helper, which never
 moves rows into one task.
 
-Per-query neighbour searches compare every row with every query point.  Query
-sets are small, fixed tables: their size is checked and they are embedded into
-the plan in chunks of at most ``QUERY_CHUNK`` points, so each row computes its
-distances to a chunk in one expression.  Only the ``k`` best rows per query and
-task survive to the shuffle (a window group limit), so the shuffle carries
-``k`` rows per query per task whatever the data size.
+Per-query neighbour searches compare every row with every query point, in blocks
+of about ``QUERY_CHUNK`` points.  Only the ``k`` best rows per query and task survive
+to the shuffle (a window group limit), so the shuffle carries ``k`` rows per query
+per task whatever the data size.
 """
 
 from __future__ import annotations
@@ -24,7 +22,7 @@ from pyspark.sql import functions as F
 from linesmith.functions.vectors import bounded_prefix_distance, prefix_distance
 from linesmith.operators.ordering import rank_by
 
-# Query points embedded per pass over the rows.
+# Query points that a row is compared with at a time.
 QUERY_CHUNK = 256
 
 DEFAULT_QUERY_POINT = (2.0, 3.0)
@@ -80,39 +78,19 @@ def rank_by_distance(scored: DataFrame, ties_by_label: bool = True) -> DataFrame
     return rank_by(scored, [*order, F.col("tie")], "rank").drop("tie")
 
 
-# The most query points read to the driver and embedded in a plan.
-MAX_QUERY_POINTS = 65_536
+def _query_pairs(rows: DataFrame, queries: DataFrame, features: str, keep: Sequence[str]) -> DataFrame:
+    """One row per (row, query point) with its ``distance``.
 
-
-def _collect_queries(queries: DataFrame) -> list[tuple[int, list[float]]]:
-    """The query points, read once on the driver after checking their number."""
-    rows = queries.select("query_id", "coords").limit(MAX_QUERY_POINTS + 1).collect()
-    if len(rows) > MAX_QUERY_POINTS:
-        raise ValueError(
-            f"more than {MAX_QUERY_POINTS} query points; search them in batches or with nearest_others"
-        )
-    return [(int(r["query_id"]), [float(x) for x in r["coords"]]) for r in rows]
-
-
-def _chunk_pairs(rows: DataFrame, chunk: list[tuple[int, list[float]]], features: str, keep: Sequence[str], within: float | None) -> DataFrame:
-    """One row per (row, query of the chunk) with its ``distance``.
-
-    The chunk is a literal array of ``(query_id, coords)`` that each row expands
-    with ``inline``; the distance is then one compact expression over two array
-    columns.  With ``within`` only pairs at most that far apart are kept.
+    The points are gathered into blocks of about ``QUERY_CHUNK``, and every row
+    meets every block and expands it with ``inline``.  Spark broadcasts the
+    blocks only if they are small.
     """
-    points = F.array(
-        *[
-            F.struct(F.lit(qid).cast("bigint").alias("query_id"), F.array(*[F.lit(float(x)) for x in coords]).alias("coords"))
-            for qid, coords in chunk
-        ]
-    )
-    width = max((len(c) for _, c in chunk), default=0)
-    pairs = rows.select(*keep, F.col(features).alias("_v"), F.inline(points))
-    pairs = pairs.withColumn("distance", bounded_prefix_distance("_v", "coords", width)).drop("_v", "coords")
-    if within is not None:
-        pairs = pairs.where(F.col("distance") <= F.lit(within))
-    return pairs
+    total, width = queries.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("coords")), F.lit(0))).first()
+    block = F.pmod(F.xxhash64("query_id"), F.lit(-(-total // QUERY_CHUNK) or 1))
+    point = F.struct(F.col("query_id").cast("bigint").alias("query_id"), F.col("coords").cast("array<double>").alias("coords"))
+    blocks = queries.groupBy(block.alias("_block")).agg(F.collect_list(point).alias("_points")).select("_points")
+    pairs = rows.select(*keep, F.col(features).alias("_v")).crossJoin(blocks).select(*keep, "_v", F.inline("_points"))
+    return pairs.withColumn("distance", bounded_prefix_distance("_v", "coords", width)).drop("_v", "coords")
 
 
 def nearest_per_query(
@@ -128,19 +106,10 @@ def nearest_per_query(
     Ties are broken by the smaller ``row_id``.  ``queries`` has ``query_id`` and
     ``coords``; distances use the shared prefix of row and query.
     """
-    points = _collect_queries(queries)
     keep = [row_id, *keep]
     order = Window.partitionBy("query_id").orderBy(F.col("distance"), F.col(row_id))
-    parts = []
-    for start in range(0, len(points), QUERY_CHUNK):
-        pairs = _chunk_pairs(rows, points[start : start + QUERY_CHUNK], features, keep, None)
-        ranked = pairs.withColumn("rank", F.row_number().over(order).cast("int"))
-        parts.append(ranked.where(F.col("rank") <= k))
-    if not parts:
-        schema = f"query_id bigint, rank int, {row_id} bigint, distance double"
-        return rows.sparkSession.createDataFrame([], schema)
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select("query_id", "rank", *keep, "distance")
+    ranked = _query_pairs(rows, queries, features, keep).withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", *keep, "distance")
 
 
 def within_radius(
@@ -151,17 +120,9 @@ def within_radius(
     keep: Sequence[str] = ("row_id", "label"),
 ) -> DataFrame:
     """``query_id, <keep>, distance`` for every row within ``radius`` (inclusive) of a query.
-
-    Pairs outside the radius are filtered inside the expression, before any row
-    is produced.
     """
-    points = _collect_queries(queries)
-    parts = [
-        _chunk_pairs(rows, points[s : s + QUERY_CHUNK], features, list(keep), radius)
-        for s in range(0, len(points), QUERY_CHUNK)
-    ]
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select("query_id", *keep, "distance")
+    pairs = _query_pairs(rows, queries, features, keep)
+    return pairs.where(F.col("distance") <= F.lit(radius)).select("query_id", *keep, "distance")
 
 
 def majority_vote(neighbours: DataFrame, group: str = "query_id") -> DataFrame:
