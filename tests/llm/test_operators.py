@@ -194,6 +194,15 @@ def test_urls(spark):
     assert [found[i][3] for i in range(3, 8)] == ["block", "allow", "allow", "allow", "block"] and found[5][:2] == found[6][:2] == ("", "")
 
 
+def test_url_terms_in_their_forms(spark):
+    # Made-up addresses.
+    blocked = ["lucky-casinos.net", "q.net/betting/bonuses", "q.net/lotteries-online", "pirated-films.net", "order-pills.net", "scammers-mailing.net"]
+    allowed = ["free-online-courses.net", "q.net/bet/bets/betting", "adult-education.net/free", "cheap-movies.net", "track-my-order.net"]
+    pages = spark.createDataFrame([(i, f"https://{u}") for i, u in enumerate(blocked + allowed)], "page_id long, url string")
+    found = {r.page_id: r.verdict for r in urls.judge_urls(pages, {}).collect()}
+    assert [found[i] for i in range(len(found))] == ["block"] * len(blocked) + ["allow"] * len(allowed)
+
+
 def test_top_inner_products_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     matrix = rng.integers(-9, 10, (300, 6)).astype(float)
