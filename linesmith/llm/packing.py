@@ -34,8 +34,9 @@ SENTENCE_PENALTY = 4
 INNER_PENALTY = 64
 #: A sentence longer than this may be cut inside, too.
 LONGEST_UNIT = 64
-#: Letters, digits and all non-ASCII bytes against ASCII punctuation; the apostrophe stays with its neighbours.
-PIECES = np.array([0 if chr(b) == "'" else 2 if 32 < b < 127 and not chr(b).isalnum() else 1 for b in range(256)], np.uint8)
+#: ASCII letters and digits are 1, ASCII punctuation is 2.  All else stays with its neighbours: the apostrophe, control
+#: characters and non-ASCII bytes, which may be letters as well as punctuation.
+PIECES = np.array([0 if chr(b) == "'" or not 32 < b < 127 else 1 if chr(b).isalnum() else 2 for b in range(256)], np.uint8)
 #: Texts are tokenized in batches of about this many bytes.
 BATCH_BYTES = 8 << 20
 #: A task starts its table of known pieces anew when these hold more token ids than this.
@@ -46,7 +47,7 @@ STREAM = 1 << 19
 
 class StreamTokenizer:
     """Token ids of many texts at once, for a tokenizer that never joins text across white
-    space or between letters and ASCII punctuation.
+    space or between ASCII letters or digits and ASCII punctuation.
 
     Every distinct piece is tokenized once and remembered, which suits text with repeated words.
     """

@@ -149,6 +149,14 @@ def test_packed_ids_are_whole(docs, rows):
         assert list(itertools.chain(*pieces.ids)) == ids
 
 
+def test_ids_of_mixed_punctuation():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["“stop.”", "(—)", "He said: “Wait…”, (so—what?) ‘no!’.", "café.»x", "don't.’s", "a.\x01b \x7f!", "1.5€/kg", "中文。(ok)"]
+    tokenizer = Tokenizer.from_file(path)
+    want = [tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    assert [x.tolist() for x in packing.StreamTokenizer(path).ids(pa.array(texts))] == want
+
+
 def test_cuts_cost_least():
     rng = random.Random(2)
     for _ in range(50):
