@@ -16,12 +16,12 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
-def byte_table(separators: bytes = SPACES) -> np.ndarray:
-    """Maps bytes for hashing: A-Z to a-z, separators to 0."""
-    table = np.arange(256, dtype=np.uint8)
+def byte_table(separators: bytes = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """What each byte becomes for hashing, A-Z as a-z, and whether it belongs to a word."""
+    table, inside = np.arange(256, dtype=np.uint8), np.ones(256, bool)
     table[65:91] += 32
-    table[list(separators)] = 0
-    return table
+    inside[list(separators)] = False
+    return table, inside
 
 
 LOWER = byte_table()
@@ -44,7 +44,7 @@ _TABLES = [_powers(BASE, 1 << 12), _powers(BASE_INVERSE, 1 << 12)]
 
 
 def word_spans(
-    texts: pa.Array, table: np.ndarray = LOWER, kinds: np.ndarray | None = None
+    texts: pa.Array, table: tuple[np.ndarray, np.ndarray] = LOWER, kinds: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(bytes, starts, stops, offsets): where the words of all ``texts`` lie, and each row's first word.
 
@@ -61,10 +61,10 @@ def word_spans(
     if first == last:
         return np.empty(0, np.uint8), empty, empty, np.zeros(len(texts) + 1, np.int64)
     raw = np.frombuffer(texts.buffers()[2], np.uint8)[first:last]
-    data = table[raw]
+    data = table[0][raw]
     rows = rows - first
     inside = np.zeros(len(data) + 1, bool)
-    np.not_equal(data, 0, out=inside[:-1])
+    np.take(table[1], raw, out=inside[:-1])
     # A word begins or ends where separators do, and where a row begins.
     change = np.empty(len(data) + 1, bool)
     change[0] = True
@@ -80,7 +80,9 @@ def word_spans(
     return data, starts, stops, np.searchsorted(starts, rows).astype(np.int64)
 
 
-def word_hashes(texts: pa.Array, table: np.ndarray = LOWER, opening: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    texts: pa.Array, table: tuple[np.ndarray, np.ndarray] = LOWER, opening: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of :func:`word_spans` and the rows' offsets; with ``opening`` only that many first bytes count."""
     data, starts, stops, offsets = word_spans(texts, table)
     if opening:
@@ -99,7 +101,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.n
             size = 2 * len(_TABLES[0])
             _TABLES[:] = [_powers(BASE, size), _powers(BASE_INVERSE, size)]
         sums = np.zeros(hi - lo + 1, np.uint64)
-        np.cumsum(data[lo:hi].astype(np.uint64) * _TABLES[0][: hi - lo], out=sums[1:])
+        # Bytes count from 1, so that a U+0000 at the end of a word makes a difference.
+        values = data[lo:hi].astype(np.uint64)
+        values += np.uint64(1)
+        np.cumsum(values * _TABLES[0][: hi - lo], out=sums[1:])
         a, b = starts[done:upto] - lo, stops[done:upto] - lo
         out[done:upto] = (sums[b] - sums[a]) * _TABLES[1][a]
         done = upto

@@ -157,6 +157,18 @@ def test_ids_of_mixed_punctuation():
     assert [x.tolist() for x in packing.StreamTokenizer(path).ids(pa.array(texts))] == want
 
 
+def test_a_null_character_is_no_white_space(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["a\0b", "a \0 b", "\0", "a\0", "a"]
+    tokenizer = Tokenizer.from_file(path)
+    want = [tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    assert [x.tolist() for x in packing.StreamTokenizer(path).ids(pa.array(texts))] == want
+    hashes, offsets = language_model.word_hashes(pa.array(texts))
+    assert np.diff(offsets).tolist() == [1, 3, 1, 1, 1] and len(set(hashes.tolist())) == 5
+    docs = spark.createDataFrame([(1, "\0"), (2, "a")], "doc_id long, text string")
+    assert similarity.without_similar(docs).count() == 2
+
+
 def test_cuts_cost_least():
     rng = random.Random(2)
     for _ in range(50):
