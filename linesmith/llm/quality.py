@@ -74,7 +74,7 @@ def likeness_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     ``trusted`` holds doc_id values.  The corpus is counted whole; of the trusted
     ids at most :data:`MAX_TRUSTED` are used, those with the smallest hash, so they
-    fit every task.
+    fit every task.  If ``docs`` holds no trusted text, every weight is 0.
     """
     some = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id")).limit(MAX_TRUSTED)
     marked = docs.select("doc_id", "text").join(F.broadcast(some.withColumn("trusted", F.lit(True))), "doc_id", "left")
@@ -86,7 +86,7 @@ def likeness_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("bucket", "n", "good"))).alias("rows"), F.sum("n").alias("n"), F.sum("good").alias("good")
     )
     share = lambda x, total: (x + F.lit(0.5)) / (total + F.lit(0.5 * BUCKETS))
-    ratio = lambda x: F.log(share(x["good"], F.col("good")) / share(x["n"], F.col("n")))
+    ratio = lambda x: F.when(F.col("good") > 0, F.log(share(x["good"], F.col("good")) / share(x["n"], F.col("n")))).otherwise(0.0)
     return rows.select(F.transform("rows", ratio).alias("weights"))
 
 
@@ -96,10 +96,13 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.5)
     Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, likeness,
     base_failed and kept; columns of these names in ``docs`` are replaced.  A text of
     under 50 words, or with over half of its words in repeated windows, fails; so
-    does one whose likeness is under ``threshold``.  Null and empty texts have no
+    does one whose likeness is under ``threshold``.  Without any trusted text in
+    ``docs`` likeness is 0 and only the other rules decide.  Null and empty texts have no
     words and fail.  Every row gets its own verdict, copies included.
     """
     model = likeness_weights(docs, trusted).first()["weights"]
+    if not any(model):
+        threshold = min(threshold, 0.0)
     # A constant array, folded once per plan.
     weights = F.split(F.lit(",".join(map(repr, model))), ",").cast("array<double>")
     text = F.coalesce("text", F.lit(""))

@@ -86,6 +86,13 @@ def test_quality_measures(docs, rows, spark):
     assert judged.where("text is null and (kept or n_words > 0)").count() == 0
 
 
+def test_quality_without_trusted_text(docs, spark):
+    none = spark.createDataFrame([], "doc_id long")
+    for threshold in (-0.5, 0.5):
+        judged = quality.judge_quality(docs, none, threshold)
+        assert judged.where("kept").count() == judged.where("not base_failed").count() > 0
+
+
 def test_toxicity_on_texts_it_has_not_seen(spark):
     rng = random.Random(3)
     bad = ["grubfoot", "dunghead"]  # made up for the test
