@@ -22,8 +22,10 @@ from linesmith.llm.storage import stored
 
 #: No document is taken more often than this.
 MAX_COPIES = 3
-#: Documents of one source and size are dealt their extra copies in groups of about this many.
+#: Documents of one source and size are counted in groups of about this many to find the last one with an extra copy.
 GROUP = 500
+#: Rows that are wholly alike are written out in blocks of this many.
+BLOCK = 10_000
 TOLERANCE = 1e-7
 MAX_STEPS = 80
 
@@ -104,6 +106,41 @@ def _copies(sizes: DataFrame, multipliers: np.ndarray) -> DataFrame:
     return lists.mapInArrow(round_all, "source_id long, size long, n long, copies long")
 
 
+def _last_extras(copies: DataFrame, alike: DataFrame) -> DataFrame:
+    """(source_id, size, last, rest, held): the last hash in order whose rows get extra copies.
+
+    ``rest`` of the ``held`` rows with that hash get one, and all rows with smaller hashes.
+    ``alike`` (source_id, size, order, n) counts the rows of every hash.  The running totals are
+    taken over groups of neighbouring hashes first, then within the one group that holds the last.
+    """
+    key = ["source_id", "size"]
+
+    def last_of(counts: DataFrame, by: str) -> DataFrame:
+        upto = F.sum("n").over(Window.partitionBy(*key).orderBy(by))
+        found = counts.withColumn("before", upto - F.col("n")).where("before < extra and extra <= before + n")
+        return found.withColumn("rest", F.col("extra") - F.col("before"))
+
+    wanted = copies.select(*key, (F.col("copies") % F.col("n")).alias("extra"), F.ceil(F.col("n") / GROUP).alias("groups"))
+    group = F.floor((F.col("order") / 2.0**64 + 0.5) * F.col("groups"))
+    hashes = alike.join(wanted.where("extra > 0"), key).withColumn("group", group)
+    groups = last_of(hashes.groupBy(*key, "group", "extra").agg(F.sum("n").alias("n")), "group")
+    inner = hashes.drop("extra").join(groups.select(*key, "group", F.col("rest").alias("extra")), [*key, "group"])
+    return last_of(inner, "order").select(*key, F.col("order").alias("last"), "rest", F.col("n").alias("held"))
+
+
+def _share_among_alike(rows: DataFrame) -> DataFrame:
+    """``rows`` of last hashes, ``rest`` of each with one more in ``copies``; alike rows are counted, not ranked one by one."""
+    columns = rows.columns
+    counted = rows.groupBy(*columns).agg(F.count("*").alias("alike"))
+    upto = F.sum("alike").over(Window.partitionBy("source_id", "size").orderBy("kept").rowsBetween(Window.unboundedPreceding, 0))
+    counted = counted.withColumn("before", upto - F.col("alike"))
+    blocks = counted.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("alike") - 1, F.lit(BLOCK))))
+    blocks = blocks.repartition("source_id", "size", "before", "block")
+    end = F.least(F.col("alike"), F.col("block") + BLOCK)
+    placed = blocks.withColumn("place", F.explode(F.sequence(F.col("before") + F.col("block"), F.col("before") + end - 1)))
+    return placed.withColumn("copies", F.col("copies") + (F.col("place") < F.col("rest")).cast("long")).select(columns)
+
+
 def n_words(text: Column) -> Column:
     return F.size(words(text)).cast("long")
 
@@ -120,7 +157,8 @@ def mix_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
     spark = docs.sparkSession
     keep = [c for c in keep if c not in ("size", "source_size", "target", "copies", "taken")]
     sized = docs.select(F.struct(*keep).alias("kept"), "source", F.xxhash64("doc_id", "text").alias("order"), n_words(F.col("text")).alias("size"))
-    counted = stored(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "sizes")
+    alike = stored(sized.groupBy("source", "size", "order").agg(F.count("*").alias("n")), "alike")
+    counted = stored(alike.groupBy("source", "size").agg(F.sum("n").alias("n")), "sizes")
     amount = F.col("n") * F.col("size")
     sources = counted.groupBy("source").agg(
         F.sum(amount).alias("source_size"), (F.sum(amount * F.col("size").cast("double")) / F.greatest(F.sum(amount), F.lit(1))).alias("typical")
@@ -136,14 +174,16 @@ def mix_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
     by_source = F.col("source").eqNullSafe(F.col("named"))
     named = names.withColumnRenamed("source", "named")
     sizes = stored(counted.join(named, by_source).select("source_id", "size", "n"), "sizes")
-    copies = _copies(sizes, _multipliers(sizes, sources))
+    copies = stored(_copies(sizes, _multipliers(sizes, sources)), "copies")
 
-    rows = sized.join(named, by_source).join(copies, ["source_id", "size"])
     # Within one source and size, the extra copies go to the first documents in hash order.
-    groups = F.ceil(F.col("n") / GROUP)
-    rows = rows.withColumn("group", F.pmod("order", groups)).withColumn("extra", F.col("copies") % F.col("n"))
-    place = F.row_number().over(Window.partitionBy("source_id", "size", "group").orderBy("order"))
-    share = lambda upto: F.floor(F.col("extra") * upto / groups)
-    extra = (place <= share(F.col("group") + 1) - share(F.col("group"))).cast("long")
-    rows = rows.withColumn("copies", F.floor(F.col("copies") / F.col("n")) + extra)
+    last = _last_extras(copies, alike.join(named, by_source).select("source_id", "size", "order", "n"))
+    shares = stored(copies.join(last, ["source_id", "size"], "left"), "shares")
+    rows = sized.join(named, by_source).join(shares, ["source_id", "size"])
+    first = F.coalesce((F.col("order") < F.col("last")) | ((F.col("order") == F.col("last")) & (F.col("rest") == F.col("held"))), F.lit(False))
+    rows = rows.withColumn("copies", F.floor(F.col("copies") / F.col("n")) + first.cast("long"))
+    rows = rows.withColumn("split", F.coalesce((F.col("order") == F.col("last")) & (F.col("rest") < F.col("held")), F.lit(False)))
+    rows = rows.select("kept", "source_id", "size", "source_size", "target", "copies", "rest", "split")
+    if not shares.where("rest < held").isEmpty():
+        rows = rows.where(~F.col("split")).union(_share_among_alike(rows.where("split")))
     return rows.select("kept.*", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))

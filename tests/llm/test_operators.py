@@ -138,6 +138,15 @@ def test_mix_meets_its_targets(docs, rows):
     assert sorted(map(str, again.to_numpy().tolist())) == sorted(map(str, mixed.to_numpy().tolist()))
 
 
+def test_mix_places_all_extra_copies_of_repeated_rows(spark):
+    rows = [(None, "a b c", "s1")] * 5000 + [(i, "d e f", "s2") for i in range(5000)] + [(1, "g h i", None)] * 1200
+    repeated = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    mixed = mixing.mix_documents(repeated, ["doc_id", "source"]).toPandas()
+    assert len(mixed) == len(rows) and mixed.copies.between(0, 3).all()
+    by = mixed.groupby("source", dropna=False).agg({"target": "first", "taken": "sum"})
+    assert ((by.taken - by.target).abs() <= 3).all()
+
+
 def test_targets_are_shared_again_when_a_source_is_full():
     assert mixing.source_targets(np.array([10, 100, 100]), np.array([3, 1, 2])).round(6).tolist() == [30, 60, 120]
 
