@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from linesmith.llm.language_model import fit_katz, score_texts
 from linesmith.llm.mixing import mix_documents
+from linesmith.llm.negatives import hard_negatives
 from linesmith.llm.packing import pack_documents
 from linesmith.llm.quality import judge_quality
+from linesmith.llm.repeats import without_repeats
 from linesmith.llm.sharding import shard_documents
 from linesmith.llm.similarity import similar_documents
 from linesmith.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
 from linesmith.llm.urls import judge_urls
 from linesmith.llm.vectors import top_inner_products
+from linesmith.llm.whitening import fit_whitening, identity_error, whiten
 from linesmith.sources.tables import read_table
 
 #: Whole sites and sections that are always taken or never.
@@ -55,6 +58,37 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_inner_products(rows, rows.where("vec_id % 50 = 0"))
 
 
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's 32 strongest whitened components, fitted on all embeddings in steps of 1/64.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    usable = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    whole = F.transform("embedding", lambda x: F.try_add(F.floor(64 * x.cast("double")), F.lit(1_000_000)))
+    rows = read_table(spark, tables_dir, "embeddings").where(usable).select("vec_id", whole.alias("components"))
+    model = fit_whitening(rows)
+    return whiten(rows, model, ["vec_id"]).select(
+        "vec_id", "component", F.lit(model.rows).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", "explained", F.lit(identity_error(rows, model)).alias("identity_error"),
+    )
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding; every seventh label is moved on by one to stand for mislabelled rows."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    scaled = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    usable = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    rows = read_table(spark, tables_dir, "embeddings").where(usable)
+    rows = rows.select("vec_id", label.alias("label"), scaled.alias("components"))
+    return hard_negatives(rows, rows.where("vec_id % 50 = 0"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 35 words or more that occur elsewhere, too."""
+    left = without_repeats(read_table(spark, tables_dir, "documents"), ["doc_id"])
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages may be taken, by their address."""
     return judge_urls(read_table(spark, tables_dir, "pages"), SITE_RULES)
@@ -66,7 +100,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shards.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("position").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
-    )
+    )
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
