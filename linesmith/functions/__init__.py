@@ -31,6 +31,7 @@ from linesmith.functions.vectors import (
     as_array,
     center_drop_missing,
     center_keep_missing,
+    standardize,
     full_distance,
     prefix_distance,
 )
@@ -44,6 +45,7 @@ __all__ = [
     "as_array",
     "center_drop_missing",
     "center_keep_missing",
+    "standardize",
     "drop_bom_and_cr",
     "exact_signature",
     "feature_name",

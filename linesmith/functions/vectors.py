@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linesmith.functions.fields import feature_name
 from linesmith.functions.text import _col
 
 
@@ -54,18 +53,32 @@ def full_distance(features: Column | str, point: Column | str) -> Column:
     return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x))
 
 
+def _with_figures(features: Column | str, figures: Column, combine) -> Column:
+    """``combine(value, figure)`` for each value and the figure at its position, NULL beyond the last one."""
+    v = _col(features)
+    return F.zip_with(v, F.slice(figures, F.lit(1), F.size(v)), combine)
+
+
 def center_keep_missing(features: Column | str, means: Column) -> Column:
-    """Subtract ``means['featureN']`` from the N-th value; values without a mean stay."""
-    return F.transform(
-        _col(features),
-        lambda x, i: x - F.coalesce(F.try_element_at(means, feature_name(i + 1)), F.lit(0.0)),
-    )
+    """Subtract the ``mean`` at the same position of ``means``; values without one stay."""
+    return _with_figures(features, means, lambda x, m: x - F.coalesce(m["mean"], F.lit(0.0)))
 
 
 def center_drop_missing(features: Column | str, means: Column) -> Column:
     """Subtract means and omit values without a mean, so later values shift left."""
-    return F.array_compact(
-        F.transform(
-            _col(features), lambda x, i: x - F.try_element_at(means, feature_name(i + 1))
-        )
-    )
+    return F.array_compact(_with_figures(features, means, lambda x, m: x - m["mean"]))
+
+
+def standardize(features: Column | str, scales: Column) -> Column:
+    """Subtract each value's ``mean`` and divide by its ``deviation``; 0 where there is no deviation.
+
+    A value without figures stays.
+    """
+
+    def scaled(x: Column, s: Column) -> Column:
+        # A quarter of everything keeps differences of the largest doubles finite.
+        part = F.when(s["deviation"] > 1, F.lit(0.25)).otherwise(F.lit(1.0))
+        value = (x * part - s["mean"] * part) / (s["deviation"] * part)
+        return F.when(s.isNull(), x).when(s["deviation"] == 0, F.lit(0.0)).otherwise(value)
+
+    return _with_figures(features, scales, scaled)

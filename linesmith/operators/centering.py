@@ -4,10 +4,8 @@ Means are per feature *position* (``feature1``, ``feature2``, ...), and rows may
 ragged, so every feature has its own denominator.  ``avg`` ships partial sums
 and counts from each task, so the shuffle carries one row per feature per task.
 
-Centering looks each value's mean up in a small map.  A means table has one row
-per feature position, so the map is embedded in the plan as a literal (checked
-against a size bound first); beyond the bound the values are joined with the
-means instead.
+Centering looks each value's mean up by its position in an array, which is as long
+as a row and part of the plan.
 """
 
 from __future__ import annotations
@@ -15,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linesmith.functions.fields import feature_name, parse_number, prefix_before_null
+from linesmith.functions.fields import parse_number, prefix_before_null
 from linesmith.functions.vectors import center_drop_missing, center_keep_missing
-from linesmith.sources.means import means_lookup
-from linesmith.session import reliable_checkpoint
+from linesmith.sources.means import by_position
 from linesmith.sources.vectors import strict_parts, unpivot_cells
 
 
@@ -79,40 +76,16 @@ def features_without_mean(cells: DataFrame, means: DataFrame) -> DataFrame:
     return per_feature.join(means.select("feature"), "feature", "left_anti")
 
 
-def _center_by_join(rows: DataFrame, means: DataFrame, drop_missing: bool, features: str) -> DataFrame:
-    """Centering for very large means tables: explode, join on feature, regroup."""
-    key = "__row_key"
-    # The ids must not change between the two uses below, so the rows are materialized.
-    keyed = reliable_checkpoint(rows.withColumn(key, F.monotonically_increasing_id()))
-    exploded = keyed.select(key, F.posexplode(features).alias("_i", "_x")).withColumn(
-        "feature", feature_name(F.col("_i") + 1)
-    )
-    joined = exploded.join(means.select("feature", "mean"), "feature", "left")
-    centered = F.when(F.col("mean").isNotNull(), F.col("_x") - F.col("mean"))
-    if not drop_missing:
-        centered = centered.otherwise(F.col("_x"))
-    per_row = joined.groupBy(key).agg(
-        F.array_compact(
-            F.transform(F.sort_array(F.collect_list(F.struct("_i", centered.alias("v")))), lambda e: e["v"])
-        ).alias("_centered")
-    )
-    out = keyed.join(per_row, key, "left").withColumn(
-        features, F.coalesce("_centered", F.array().cast("array<double>"))
-    )
-    return out.drop(key, "_centered")
-
-
 def center(rows: DataFrame, means: DataFrame, drop_missing: bool, features: str = "features") -> DataFrame:
     """Subtract each feature's mean from the rows' ``features``.
 
     With ``drop_missing`` a value whose feature has no mean is omitted (later
     values shift left); otherwise it passes unchanged.
     """
-    lookup = means_lookup(means)
-    if lookup is None:
-        return _center_by_join(rows, means, drop_missing, features)
     fn = center_drop_missing if drop_missing else center_keep_missing
-    return rows.withColumn(features, fn(features, lookup))
+    # Lambdas take no subqueries, so the figures are a column of their own first.
+    figures = rows.withColumn("_means", by_position(means, ["mean"], rows, features))
+    return figures.withColumn(features, fn(features, F.col("_means"))).drop("_means")
 
 
 def strict_prefix_rows(lines: DataFrame, sep: str = ",", line: str = "line") -> DataFrame:

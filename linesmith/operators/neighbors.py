@@ -14,12 +14,12 @@ per task whatever the data size.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linesmith.functions.vectors import bounded_prefix_distance, prefix_distance
+from linesmith.operators.nearest_join import nearest_rows
 from linesmith.operators.ordering import rank_by
 
 # Query points that a row is compared with at a time.
@@ -120,8 +120,22 @@ def within_radius(
     keep: Sequence[str] = ("row_id", "label"),
 ) -> DataFrame:
     """``query_id, <keep>, distance`` for every row within ``radius`` (inclusive) of a query.
+
+    Rows and queries meet in strips of the first coordinate that are slightly wider than the radius, so only those of neighbouring
+    strips are compared.  One without coordinates is near nothing.
     """
-    pairs = _query_pairs(rows, queries, features, keep)
+    # Far out all strips are one, where doubles no longer tell them apart.
+    width, last = radius * 1.001 or 1.0, float(2**40)
+
+    def strip(x):
+        return F.floor(F.greatest(F.lit(-last), F.least(F.lit(last), x / width)))
+
+    width_of_points = queries.agg(F.coalesce(F.max(F.size("coords")), F.lit(0))).first()[0]
+    points = queries.select("query_id", F.col("coords").cast("array<double>").alias("_q"))
+    here = strip(F.get("_q", F.lit(0)))
+    points = points.select("*", F.explode(F.sequence(here - 1, here + 1)).alias("_strip"))
+    placed = rows.select(*keep, F.col(features).alias("_v"), strip(F.get(features, F.lit(0))).alias("_strip"))
+    pairs = placed.join(points, "_strip").withColumn("distance", bounded_prefix_distance("_v", "_q", width_of_points))
     return pairs.where(F.col("distance") <= F.lit(radius)).select("query_id", *keep, "distance")
 
 
@@ -169,114 +183,25 @@ def nearest_centroid(centroids: DataFrame, queries: DataFrame) -> DataFrame:
     return best.select("query_id", F.col("label").alias("predicted"), "distance")
 
 
-# Grid search for the nearest other rows of every row.  Rows are bucketed into
-# cells of width w on the grid dimensions of largest spread.  A first pass
-# compares each row with the rows of its own cell only; the k-th smallest of
-# those distances, r, bounds the row's k-th neighbour distance.  A second pass
-# compares the row with the rows of every cell within r on the grid dimensions
-# and keeps only the pairs at most r apart before ranking them, which is exact:
-# every true neighbour lies within r.  Rows whose own cell is too sparse for a
-# bound, or whose bound reaches more than REACH cells away, are searched again
-# with cells twice as wide; once few are left (isolated points) they are
-# finished by the per-query search, which compares them with every row.  The
-# first width keeps the average own-cell population seen by a row small, so
-# dense regions never turn into all-pairs comparisons.
-GRID_DIMS = 3
-CELL_ROWS = 8
-REACH = 3
-FEW_LEFT = 512
-MAX_ROUNDS = 12
-
-
-# Cell coordinates are clamped to this magnitude so that a huge value on a fine
-# grid still has a key; clamping only merges far-away cells, which adds
-# candidates and never loses one.
-_CELL_LIMIT = float(2**60)
-
-
-def _cell_keys(v: str, dims: Sequence[int], width: float) -> list:
-    ratio = [F.col(v).getItem(d) / F.lit(width) for d in dims]
-    return [F.floor(F.greatest(F.least(x, F.lit(_CELL_LIMIT)), F.lit(-_CELL_LIMIT))).cast("bigint") for x in ratio]
-
-
-def _first_width(base: DataFrame, dims: Sequence[int], spread: float, n: int, target: int) -> float:
-    """The widest cell width (spread / 2^j) whose rows see at most ``target``
-    rows in their own cell on average; every width is measured in one pass."""
-    widths = [spread / (2**j) for j in range(0, 16)]
-    keyed = base.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(j).alias("j"), F.array(*_cell_keys("v", dims, w)).alias("cell")) for j, w in enumerate(widths)])
-        ).alias("k")
-    ).select("k.j", "k.cell")
-    per_cell = keyed.groupBy("j", "cell").agg(F.count(F.lit(1)).alias("m"))
-    load = per_cell.groupBy("j").agg((F.sum(F.col("m") * F.col("m")) / F.lit(n)).alias("seen")).collect()
-    fitting = sorted(r["j"] for r in load if r["seen"] <= target)
-    return widths[fitting[0]] if fitting else widths[-1]
-
-
-def _finish_exactly(base: DataFrame, left: DataFrame, k: int, width: int) -> DataFrame:
-    """``id, nid, distance, rank`` for the few rows in ``left``, against every row."""
-    queries = left.select(F.col("id").alias("query_id"), F.col("v").alias("coords"))
-    near = nearest_per_query(base.select(F.col("id").alias("row_id"), F.col("v").alias("features")), queries, k + 1, keep=())
-    others = near.where(F.col("row_id") != F.col("query_id"))
-    order = Window.partitionBy("query_id").orderBy("distance", "row_id")
-    ranked = others.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
-    return ranked.select(F.col("query_id").alias("id"), F.col("row_id").alias("nid"), "distance", "rank")
-
-
 def nearest_others(rows: DataFrame, k: int, row_id: str = "row_id", features: str = "features") -> DataFrame:
     """``row_id, rank, neighbor_id, distance``: each row's ``k`` nearest other rows.
 
-    Exact Euclidean distance over rows of one width; ties go to the smaller id.
+    Exact Euclidean distance between rows of equal width; ties go to the smaller id.
+    """
+    found = nearest_rows(rows, rows, k, row_id, features)
+    return found.select(F.col("query_id").alias(row_id), "rank", F.col("row_id").alias("neighbor_id"), "distance")
+
+
+def fill_labels(rows: DataFrame, k: int = 5) -> DataFrame:
+    """``row_id, label, features, filled``: rows without a label get that of their ``k`` nearest labelled rows.
+
+    The majority decides, with ties as in :func:`majority_vote`; filled labels never vote.  An unlabelled
+    row that no labelled row has the width of keeps its empty label.
     """
-    from linesmith.session import reliable_checkpoint
-
-    spark = rows.sparkSession
-    base = reliable_checkpoint(rows.select(F.col(row_id).alias("id"), F.col(features).alias("v")))
-    sizes = base.agg(F.min(F.size("v")).alias("lo"), F.max(F.size("v")).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    schema = f"{row_id} bigint, rank int, neighbor_id bigint, distance double"
-    if not sizes["n"]:
-        return spark.createDataFrame([], schema)
-    if sizes["lo"] != sizes["hi"]:
-        raise ValueError("rows must all have the same number of features")
-    width = sizes["hi"]
-    q = base.agg(*[F.percentile_approx(F.col("v")[i], [0.01, 0.99], 1000).alias(f"q{i}") for i in range(width)]).first()
-    spread = {i: (q[f"q{i}"][1] - q[f"q{i}"][0]) for i in range(width)}
-    dims = sorted(range(width), key=lambda i: -spread[i])[: min(GRID_DIMS, width)]
-    cell = _first_width(base, dims, max(spread[dims[0]], 1e-9), sizes["n"], CELL_ROWS)
-    keys = [f"c{j}" for j in range(len(dims))]
-    order = Window.partitionBy("id").orderBy("distance", "nid")
-
-    todo, left, found, rounds = base, sizes["n"], [], 0
-    while left > 0:
-        if left <= FEW_LEFT or rounds >= MAX_ROUNDS:
-            found.append(_finish_exactly(base, todo, k, width))
-            break
-        build = base.select(F.col("id").alias("nid"), F.col("v").alias("nv"), *[c.alias(n) for c, n in zip(_cell_keys("v", dims, cell), keys)])
-        own = todo.select("id", "v", *[c.alias(n) for c, n in zip(_cell_keys("v", dims, cell), keys)])
-        # Pass 1: a bound on each row's k-th neighbour distance from its own cell.
-        near_own = own.join(build, keys).where(F.col("nid") != F.col("id"))
-        near_own = near_own.select("id", bounded_prefix_distance("v", "nv", width).alias("distance"), "nid")
-        near_own = near_own.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        bounds = near_own.groupBy("id").agg(F.count(F.lit(1)).alias("found"), F.max("distance").alias("r"))
-        # The ratio stays a double until it is known to be small: an isolated point's
-        # bound can be many orders of magnitude wider than a cell.
-        steps = F.col("r") / F.lit(cell)
-        bounds = bounds.where((F.col("found") == k) & (steps <= REACH)).withColumn("reach", F.ceil(steps).cast("int"))
-        bounds = reliable_checkpoint(bounds.select("id", "r", "reach"))
-        # Pass 2: every row within the bound, on the cells it can reach.
-        probes = own.join(bounds, "id")
-        for n in keys:
-            probes = probes.withColumn("step", F.explode(F.sequence(-F.col("reach"), F.col("reach"))))
-            probes = probes.withColumn(n, F.col(n) + F.col("step")).drop("step")
-        pairs = probes.join(build, keys).where(F.col("nid") != F.col("id"))
-        scored = pairs.select("id", "nid", "r", bounded_prefix_distance("v", "nv", width).alias("distance"))
-        scored = scored.where(F.col("distance") <= F.col("r"))
-        ranked = scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
-        found.append(reliable_checkpoint(ranked.select("id", "nid", "distance", "rank")))
-        todo = reliable_checkpoint(todo.join(bounds.select("id"), "id", "left_anti"))
-        left = todo.count()
-        cell, rounds = cell * 2, rounds + 1
-
-    out = reduce(DataFrame.unionByName, found)
-    return out.select(F.col("id").alias(row_id), "rank", F.col("nid").alias("neighbor_id"), "distance")
+    labelled, unlabelled = rows.where(F.col("label") != ""), rows.where(F.coalesce(F.col("label"), F.lit("")) == "")
+    votes = nearest_rows(unlabelled, labelled, k).join(labelled.select("row_id", "label"), "row_id")
+    votes = majority_vote(votes).withColumnRenamed("query_id", "row_id")
+    filled = unlabelled.join(votes, "row_id", "left").select(
+        "row_id", F.coalesce("predicted", F.lit("")).alias("label"), "features", F.col("predicted").isNotNull().alias("filled")
+    )
+    return labelled.select("row_id", "label", "features", F.lit(False).alias("filled")).union(filled)
