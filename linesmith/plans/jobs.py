@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from linesmith.operators import anagrams as A
 from linesmith.operators import centering as C
 from linesmith.operators import neighbors as N
+from linesmith.operators import scaling as S
 from linesmith.operators import words as W
 from linesmith.operators.ordering import with_ordinal
 from linesmith.sources import vectors as V
@@ -173,6 +174,39 @@ def read_vector_output(spark: SparkSession, path: str) -> DataFrame:
     return with_ordinal(rows, POSITION, "seq").select("seq", "label", "features")
 
 
+def standardize_features_job(
+    spark: SparkSession, input_path: str, scales_path: str, output_path: str, mode: str = "overwrite"
+) -> None:
+    """Scale every feature to mean 0 and deviation 1; write ``label,v1,...,vn`` lines in input order.
+
+    ``scales_path`` receives ``feature<TAB>mean<TAB>deviation`` lines, with which :func:`apply_scales_job` scales later rows alike.
+    """
+    scales = S.feature_scales(V.unpivot_cells(scan_lines_positioned(spark, input_path))).orderBy("feature")
+    replace_output(scales.select(F.concat_ws("\t", "feature", "mean", "deviation").alias("line")), scales_path, mode)
+    apply_scales_job(spark, input_path, scales_path, output_path, mode)
+
+
+def apply_scales_job(spark: SparkSession, input_path: str, scales_path: str, output_path: str, mode: str = "overwrite") -> None:
+    """Scale rows by the figures that :func:`standardize_features_job` saved for earlier ones."""
+    rows = V.load_vectors_lenient(scan_lines_positioned(spark, input_path), min_features=0, strip=False)
+    _write_ordered(S.standardize(rows, read_scales(spark, scales_path)), output_path, mode)
+
+
+def read_scales(spark: SparkSession, path: str) -> DataFrame:
+    """``feature, mean, deviation`` from a folder of saved lines."""
+    parts = F.split("line", "\t")
+    return scan_lines(spark, path).select(
+        parts[0].alias("feature"), parts[1].cast("double").alias("mean"), parts[2].cast("double").alias("deviation")
+    )
+
+
+def fill_missing_labels_job(spark: SparkSession, input_path: str, output_path: str, k: int = 5, mode: str = "overwrite") -> None:
+    """Give rows without a label that of their nearest labelled rows; write all rows as ``label,v1,...,vn`` lines in input order."""
+    rows = with_ordinal(V.load_vectors_lenient(scan_lines_positioned(spark, input_path)), POSITION, "row_id")
+    filled = N.fill_labels(rows.select("row_id", "label", "features"), k).orderBy("row_id")
+    replace_output(filled.select(vector_line().alias("line")), output_path, mode)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as a Parquet table, replacing an earlier version by default."""
     df.write.mode(mode).parquet(path)
