@@ -2,9 +2,9 @@
 
 Each job reads a folder that Parquet files of line records arrive in, and keeps
 its progress in ``checkpoint`` (the files each micro-batch read), so a stopped
-job restarts where it stopped.  Results go to versioned tables updated once per
-micro-batch (see :mod:`linesmith.streaming.snapshots`), or, for finalized
-windows, to Spark's Parquet file sink; both are exactly-once across restarts.
+job restarts where it stopped.  Running totals are kept in the stream's own state, and
+each micro-batch writes the rows that it changed (see :mod:`linesmith.streaming.tables`);
+finalized windows go to Spark's Parquet file sink.  Both are exactly-once across restarts.
 
 Jobs run with ``availableNow`` by default: they process every file present and
 stop.  Pass ``available_now=False`` to keep a job running on a timer.
@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linesmith.functions.fields import parse_number
 from linesmith.functions.text import drop_bom_and_cr, word_tokens
 from linesmith.operators import anagrams as A
+from linesmith.operators import centering as C
 from linesmith.operators import words as W
 from linesmith.sources import vectors as V
 from linesmith.sources.tables import cleaned
 from linesmith.sources.tallies import parse_tallies
-from linesmith.streaming.snapshots import add_into, commit_snapshot, fold_batch, is_committed, read_snapshot
+from linesmith.streaming.tables import read_batches, read_latest, write_batch
 
 TEXT_LINES_SCHEMA = (
     "line_id bigint, source string, file_path string, byte_offset bigint, line string, "
@@ -37,10 +37,9 @@ PHRASE_LINES_SCHEMA = "phrase_id bigint, file_path string, byte_offset bigint, l
 
 COUNTS_SCHEMA = "word string, n bigint"
 WINDOW_COUNTS_SCHEMA = "window_start timestamp_ntz, word string, n bigint"
-FEATURE_SUMS_SCHEMA = "feature string, total double, cells bigint"
+MEANS_SCHEMA = "feature string, mean double"
 MEMBER_COUNTS_SCHEMA = "signature string, member string, n bigint"
 GROUPS_SCHEMA = "signature string, members string"
-POSITIONS_SCHEMA = "file_path string, byte_offset bigint"
 
 
 def read_arrivals(spark: SparkSession, source: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -51,9 +50,11 @@ def read_arrivals(spark: SparkSession, source: str, schema: str, max_files: int
     return reader.parquet(source)
 
 
-def run(stream: DataFrame, checkpoint: str, each_batch: Callable[[DataFrame, int], None], available_now: bool = True) -> StreamingQuery:
-    """Start ``each_batch`` over the stream; wait for it when ``available_now``."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+def run(
+    stream: DataFrame, checkpoint: str, each_batch: Callable[[DataFrame, int], None], available_now: bool = True
+) -> StreamingQuery:
+    """Start ``each_batch`` over the rows that each micro-batch adds or changes; wait for it when ``available_now``."""
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
@@ -61,21 +62,22 @@ def run(stream: DataFrame, checkpoint: str, each_batch: Callable[[DataFrame, int
     return query
 
 
+def keep_current(totals: DataFrame, checkpoint: str, table: str, available_now: bool = True) -> StreamingQuery:
+    """Keep ``table`` up to date with a streaming aggregate."""
+    return run(totals, checkpoint, lambda changed, i: write_batch(changed, table, i), available_now)
+
+
 def word_count_stream(
     spark: SparkSession, source: str, checkpoint: str, table: str, max_files: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    """Running ``word, n`` totals over ``text_lines`` records; each batch adds its counts."""
-
-    def update(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        return add_into(previous, W.word_count(cleaned(batch)), ["word"], ["n"])
-
-    stream = read_arrivals(spark, source, TEXT_LINES_SCHEMA, max_files)
-    return run(stream, checkpoint, lambda b, i: fold_batch(b, i, table, COUNTS_SCHEMA, update), available_now)
+    """Running ``word, n`` totals over ``text_lines`` records."""
+    counts = W.word_count(cleaned(read_arrivals(spark, source, TEXT_LINES_SCHEMA, max_files)))
+    return keep_current(counts, checkpoint, table, available_now)
 
 
 def word_counts(spark: SparkSession, table: str) -> DataFrame:
     """The current ``word, n`` totals of :func:`word_count_stream`."""
-    return read_snapshot(spark, table, COUNTS_SCHEMA)
+    return read_latest(spark, table, COUNTS_SCHEMA, ["word"])
 
 
 def _hour_tokens(rows: DataFrame, event_time: str) -> DataFrame:
@@ -141,40 +143,27 @@ def windowed_word_count_upsert_stream(
     spark: SparkSession, source: str, checkpoint: str, table: str, max_files: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
     """Hourly ``window_start, word, n`` by file time; a late row updates its window."""
-
-    def update(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        rows = batch.where(F.col("file_time").isNotNull())
-        delta = _hour_tokens(rows, "file_time").groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("n"))
-        return add_into(previous, delta, ["window_start", "word"], ["n"])
-
-    stream = read_arrivals(spark, source, TEXT_LINES_SCHEMA, max_files)
-    return run(stream, checkpoint, lambda b, i: fold_batch(b, i, table, WINDOW_COUNTS_SCHEMA, update), available_now)
+    rows = read_arrivals(spark, source, TEXT_LINES_SCHEMA, max_files).where(F.col("file_time").isNotNull())
+    counts = _hour_tokens(rows, "file_time").groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("n"))
+    return keep_current(counts, checkpoint, table, available_now)
 
 
 def window_counts(spark: SparkSession, table: str) -> DataFrame:
     """The current table of :func:`windowed_word_count_upsert_stream`."""
-    return read_snapshot(spark, table, WINDOW_COUNTS_SCHEMA)
+    return read_latest(spark, table, WINDOW_COUNTS_SCHEMA, ["window_start", "word"])
 
 
 def feature_means_stream(
     spark: SparkSession, source: str, checkpoint: str, table: str, max_files: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    """Running per-feature sums and counts of the numeric cells of ``vector_lines``."""
-
-    def update(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        cells = V.unpivot_cells(cleaned(batch))
-        values = cells.select("feature", parse_number(F.col("cell")).alias("v")).where(F.col("v").isNotNull())
-        delta = values.groupBy("feature").agg(F.sum("v").alias("total"), F.count(F.lit(1)).alias("cells"))
-        return add_into(previous, delta, ["feature"], ["total", "cells"])
-
-    stream = read_arrivals(spark, source, VECTOR_LINES_SCHEMA, max_files)
-    return run(stream, checkpoint, lambda b, i: fold_batch(b, i, table, FEATURE_SUMS_SCHEMA, update), available_now)
+    """Running means of the numeric cells of ``vector_lines`` records."""
+    lines = cleaned(read_arrivals(spark, source, VECTOR_LINES_SCHEMA, max_files))
+    return keep_current(C.feature_means(V.unpivot_cells(lines)), checkpoint, table, available_now)
 
 
 def running_means(spark: SparkSession, table: str) -> DataFrame:
-    """``feature, mean`` from the running sums of :func:`feature_means_stream`."""
-    sums = read_snapshot(spark, table, FEATURE_SUMS_SCHEMA)
-    return sums.select("feature", (F.col("total") / F.col("cells")).alias("mean"))
+    """The current ``feature, mean`` of :func:`feature_means_stream`."""
+    return read_latest(spark, table, MEANS_SCHEMA, ["feature"])
 
 
 def merge_counts_stream(
@@ -182,16 +171,20 @@ def merge_counts_stream(
 ) -> StreamingQuery:
     """Running ``word, n`` totals of saved tally lines, each ``tally_id`` applied once.
 
-    Record ids already seen are kept in the stream's state store, so a
-    redelivered record in any later batch is ignored.
+    Record ids already seen are kept in the stream's state, so a redelivered record in any later batch is ignored.  Each
+    batch writes what it adds to every word.
     """
+    fresh = read_arrivals(spark, source, TALLY_LINES_SCHEMA, max_files).dropDuplicates(["tally_id"])
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(W.merge_counts(parse_tallies(batch)), table, batch_id)
+
+    return run(fresh, checkpoint, each_batch, available_now)
 
-    def update(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        delta = parse_tallies(batch).groupBy("word").agg(F.sum("n").alias("n"))
-        return add_into(previous, delta, ["word"], ["n"])
 
-    stream = read_arrivals(spark, source, TALLY_LINES_SCHEMA, max_files).dropDuplicates(["tally_id"])
-    return run(stream, checkpoint, lambda b, i: fold_batch(b, i, table, COUNTS_SCHEMA, update), available_now)
+def merged_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The current ``word, n`` totals of :func:`merge_counts_stream`."""
+    return W.merge_counts(read_batches(spark, table, COUNTS_SCHEMA))
 
 
 def quarantine_stream(
@@ -215,16 +208,21 @@ def quarantine_stream(
         verdicts = V.quarantine(rows)
         good = verdicts.where(F.col("reason").isNull()).select("row_id", "label", "features")
         bad = verdicts.where(F.col("reason").isNotNull()).select("row_id", F.col("raw_line").alias("line"), "reason")
-        good.write.mode("overwrite").parquet(f"{accepted}/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        write_batch(good, accepted, batch_id)
+        write_batch(bad, quarantine, batch_id)
 
     stream = read_arrivals(spark, source, VECTOR_LINES_SCHEMA, max_files).dropDuplicates(["row_id"])
     return run(stream, checkpoint, each_batch, available_now)
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of every batch folder written by :func:`quarantine_stream`."""
-    return spark.read.schema(schema).parquet(path).select(*[c.split()[0] for c in schema.split(",")])
+def accepted_rows(spark: SparkSession, accepted: str) -> DataFrame:
+    """``row_id, label, features`` accepted by :func:`quarantine_stream` so far."""
+    return read_batches(spark, accepted, "row_id bigint, label string, features array<double>").drop("batch")
+
+
+def quarantined_rows(spark: SparkSession, quarantine: str) -> DataFrame:
+    """``row_id, line, reason`` rejected by :func:`quarantine_stream` so far."""
+    return read_batches(spark, quarantine, "row_id bigint, line string, reason string").drop("batch")
 
 
 def anagram_groups_stream(
@@ -232,35 +230,22 @@ def anagram_groups_stream(
 ) -> StreamingQuery:
     """Keep folded anagram groups current as phrase list files arrive.
 
-    Three versioned tables live under ``tables``: ``positions`` (places in files
-    whose phrase is applied), ``members`` (occurrences per signature and member)
-    and ``groups`` (``signature, members``).  A phrase delivered again is skipped,
-    and a file may arrive in parts over several batches; only the groups whose
-    members changed are rebuilt and upserted.
+    The places in files whose phrase is applied are kept in the stream's state, so a phrase delivered again is
+    skipped, and a file may arrive in parts.  Each batch writes the phrases that it adds to ``members`` under ``tables``, and to
+    ``groups`` the groups that changed.
     """
-    positions_t, members_t, groups_t = (f"{tables}/{n}" for n in ("positions", "members", "groups"))
-    place = ["file_path", "byte_offset"]
+    fresh = read_arrivals(spark, source, PHRASE_LINES_SCHEMA, max_files).dropDuplicates(["file_path", "byte_offset"])
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if is_committed(spark, groups_t, batch_id):
-            return
-        applied = read_snapshot(spark, positions_t, POSITIONS_SCHEMA, before=batch_id)
-        counts = read_snapshot(spark, members_t, MEMBER_COUNTS_SCHEMA, before=batch_id)
-        groups = read_snapshot(spark, groups_t, GROUPS_SCHEMA, before=batch_id)
-        fresh = batch.dropDuplicates(place).join(applied, place, "left_anti")
-        delta = A.member_counts(A.folded_members(cleaned(fresh)))
-        new_counts = add_into(counts, delta, ["signature", "member"], ["n"])
-        changed = delta.select("signature").distinct()
-        rebuilt = A.group_members(new_counts.join(changed, "signature", "left_semi"))
-        new_groups = groups.join(changed, "signature", "left_anti").unionByName(rebuilt)
-        commit_snapshot(new_counts, members_t, batch_id)
-        commit_snapshot(applied.unionByName(fresh.select(place)), positions_t, batch_id)
-        commit_snapshot(new_groups, groups_t, batch_id)
-
-    stream = read_arrivals(spark, source, PHRASE_LINES_SCHEMA, max_files)
-    return run(stream, checkpoint, each_batch, available_now)
+        write_batch(A.member_counts(A.folded_members(cleaned(batch))), f"{tables}/members", batch_id)
+        counts = read_batches(spark, f"{tables}/members", MEMBER_COUNTS_SCHEMA, upto=batch_id)
+        changed = counts.where(F.col("batch") == batch_id).select("signature").distinct()
+        changed = counts.join(changed, "signature", "left_semi").groupBy("signature", "member").agg(F.sum("n").alias("n"))
+        write_batch(A.group_members(changed), f"{tables}/groups", batch_id)
+
+    return run(fresh, checkpoint, each_batch, available_now)
 
 
 def anagram_groups_table(spark: SparkSession, tables: str) -> DataFrame:
     """The current ``signature, members`` table of :func:`anagram_groups_stream`."""
-    return read_snapshot(spark, f"{tables}/groups", GROUPS_SCHEMA)
+    return read_latest(spark, f"{tables}/groups", GROUPS_SCHEMA, ["signature"])

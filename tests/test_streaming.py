@@ -6,13 +6,11 @@ import datetime as dt
 import os
 import time
 
-from pyspark.sql import functions as F
-
 from linesmith.operators import anagrams as A
 from linesmith.operators import words as W
 from linesmith.sources.tables import cleaned
 from linesmith.streaming import jobs
-from linesmith.streaming.snapshots import add_into, fold_batch, read_snapshot
+from linesmith.streaming.tables import read_batches, read_latest, write_batch
 
 T0 = dt.datetime(2026, 2, 1, 0, 0)
 
@@ -35,18 +33,27 @@ def deliver(df, folder: str, name: str, stamp: float) -> None:
     os.utime(target, (stamp, stamp))
 
 
-def test_fold_is_idempotent_per_batch(spark, tmp_path):
+def test_a_replayed_batch_replaces_itself(spark, tmp_path):
     table = str(tmp_path / "totals")
-    batch = spark.createDataFrame([("a",), ("b",), ("a",)], "word string")
+    assert read_latest(spark, table, jobs.COUNTS_SCHEMA, ["word"]).collect() == []
+    first, second = (spark.createDataFrame(rows, jobs.COUNTS_SCHEMA) for rows in ([("a", 1), ("b", 1)], [("a", 4)]))
+    write_batch(first, table, 0)
+    for _ in range(2):
+        write_batch(second, table, 1)
+    assert {tuple(r) for r in read_latest(spark, table, jobs.COUNTS_SCHEMA, ["word"]).collect()} == {("a", 4), ("b", 1)}
+    assert read_batches(spark, table, jobs.COUNTS_SCHEMA).count() == 3
+    assert read_batches(spark, table, jobs.COUNTS_SCHEMA, upto=0).count() == 2
 
-    def update(previous, b):
-        return add_into(previous, b.groupBy("word").agg(F.count(F.lit(1)).alias("n")), ["word"], ["n"])
 
-    fold_batch(batch, 0, table, jobs.COUNTS_SCHEMA, update)
-    fold_batch(batch, 0, table, jobs.COUNTS_SCHEMA, update)  # a replayed batch
-    fold_batch(batch, 1, table, jobs.COUNTS_SCHEMA, update)
-    got = {r["word"]: r["n"] for r in read_snapshot(spark, table, jobs.COUNTS_SCHEMA).collect()}
-    assert got == {"a": 4, "b": 2}
+def test_redelivered_tally_lines_count_once(spark, tmp_path):
+    src = str(tmp_path / "arrivals")
+    os.makedirs(src)
+    rows = [(1, "f", 0, "a\t2"), (2, "f", 1, "b\t5"), (3, "f", 2, "broken"), (4, "g", 0, "a\t-1")]
+    whole = spark.createDataFrame(rows, jobs.TALLY_LINES_SCHEMA)
+    for i, part in enumerate([whole.where("tally_id < 3"), whole]):
+        deliver(part, src, f"part{i}", time.time() + i)
+        jobs.merge_counts_stream(spark, src, str(tmp_path / "ckpt"), str(tmp_path / "table"))
+    assert {tuple(r) for r in jobs.merged_counts(spark, str(tmp_path / "table")).collect()} == {("a", 1), ("b", 5)}
 
 
 def test_word_count_stream_survives_restart(spark, tmp_path):
