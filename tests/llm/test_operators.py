@@ -101,8 +101,8 @@ def test_toxicity_on_texts_it_has_not_seen(spark):
         words = made_up(rng, 60).split()
         return " ".join(words + rng.choices(bad, k=4)) if toxic else " ".join(words)
 
-    seen = [(i, text(i % 2), i % 2, 1.0) for i in range(400)]
-    labelled = spark.createDataFrame(seen, "doc_id long, text string, toxic int, share double")
+    seen = [(i, text(i % 2), i % 2) for i in range(400)]
+    labelled = spark.createDataFrame(seen, "doc_id long, text string, toxic int")
     model = toxicity.fit_toxicity(labelled)
     fresh = [(i, text(i % 2)) for i in range(100)] + [(100, None), (102, "")]
     scored = toxicity.score_toxicity(spark.createDataFrame(fresh, "doc_id long, text string"), model, ["doc_id"]).collect()
