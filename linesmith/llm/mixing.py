@@ -27,6 +27,8 @@ GROUP = 500
 #: Rows that are wholly alike are written out in blocks of this many.
 BLOCK = 10_000
 TOLERANCE = 1e-7
+#: Up to this many figures per source and size are sent to all tasks; more are joined by a shuffle.
+FEW_SHARES = 1 << 18
 MAX_STEPS = 80
 
 
@@ -179,7 +181,9 @@ def mix_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
     # Within one source and size, the extra copies go to the first documents in hash order.
     last = _last_extras(copies, alike.join(named, by_source).select("source_id", "size", "order", "n"))
     shares = stored(copies.join(last, ["source_id", "size"], "left"), "shares")
-    rows = sized.join(named, by_source).join(shares, ["source_id", "size"])
+    # Whole texts stay where they are while the figures per source and size are few.
+    figures = F.broadcast(shares) if shares.count() <= FEW_SHARES else shares
+    rows = sized.join(named, by_source).join(figures, ["source_id", "size"])
     first = F.coalesce((F.col("order") < F.col("last")) | ((F.col("order") == F.col("last")) & (F.col("rest") == F.col("held"))), F.lit(False))
     rows = rows.withColumn("copies", F.floor(F.col("copies") / F.col("n")) + first.cast("long"))
     rows = rows.withColumn("split", F.coalesce((F.col("order") == F.col("last")) & (F.col("rest") < F.col("held")), F.lit(False)))
