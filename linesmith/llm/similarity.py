@@ -16,9 +16,11 @@ How the join works:
    of the family.
 4. Two classes x and y compared with leader L overlap by at most
    ``min(|x & L|, |y & L|)`` plus what they share outside L.  Only pairs in different
-   components that pass this bound, the length filter and the positional filter
-   outside L are compared as well.  No other pair can link, so the components are
-   exact.
+   components that pass this bound, the length filter, the positional filter
+   outside L and the suffix filter are compared as well.  No other pair can link, so the components are
+   exact.  Leaders whose classes already form one component leave nothing open.
+5. The suffix filter needs no texts: it deals the shingles of a set into ``SLOTS`` slots by hash.  Where the counts
+   of two sets differ by d in all, at least d shingles belong to only one of them.
 """
 
 from __future__ import annotations
@@ -38,6 +40,10 @@ from linesmith.llm.wordhash import shingle_hashes, sorted_distinct, word_hashes
 
 #: The most common shingles, up to this many, are known to every task for the rare-first order.
 COMMON_SHINGLES = 1 << 18
+#: Slots of the suffix filter, a byte each.
+SLOTS = 512
+#: Up to this many classes of one leader are paired before the suffix filter; more meet on shingles outside the leader.
+FEW = 32
 #: Size of the table that spares a join rows without a match.
 FILTER_BITS = 1 << 20
 
@@ -57,6 +63,11 @@ def _prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
+def _slots(shingles: np.ndarray) -> bytes:
+    """How many ``shingles`` fall into each slot, at most 255."""
+    return np.minimum(np.bincount(shingles % np.uint64(SLOTS), minlength=SLOTS), 255).astype(np.uint8).tobytes()
+
+
 def _rare_first(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted ``shingles`` by how many documents hold them (0 unless ``common``), then hash; with those counts."""
     known, seen = common
@@ -138,18 +149,32 @@ def _compared(pairs: DataFrame, texts: DataFrame, common, width: int, percent: i
                 shared = len(theirs) - len(own)
                 linked = 100 * shared >= percent * (len(mine) + len(own))
                 keys = _rare_first(own, common.value)[0][: _prefix_length(len(theirs), percent)]
-                rows.append((x, y, len(theirs), shared, linked, keys.view(np.int64)))
+                rows.append((x, y, len(theirs), shared, linked, keys.view(np.int64), _slots(theirs)))
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=["a", "b", "n", "shared", "linked", "own"]
+                    [pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=["a", "b", "n", "shared", "linked", "own", "slots"]
                 )
 
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64())]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.binary()]
     # Only texts in use are shuffled; few of them are leaders.
     a, b = (texts.select(F.col("class").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     a = a.join(pairs.select("a").distinct(), "a", "left_semi")
     rows = pairs.select("a", "b").join(b, "b").join(a, "a").select("a", "text_a", "b", "text_b")
-    return rows.mapInArrow(compare, "a long, b long, n long, shared long, linked boolean, own array<long>")
+    return rows.mapInArrow(compare, "a long, b long, n long, shared long, linked boolean, own array<long>, slots binary")
+
+
+def _pass_suffix_filter(pairs: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (b_x, n_x, slots_x, b_y, n_y, slots_y) whose slots leave room for enough overlap, as (a, b)."""
+
+    def check(batches):
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(f"slots_{s}").to_pylist()), np.uint8).reshape(-1, SLOTS) for s in "xy")
+            apart = np.abs(x.astype(np.int16) - y).sum(1, dtype=np.int64)
+            total = batch.column("n_x").to_numpy() + batch.column("n_y").to_numpy()
+            kept = pa.array((100 + percent) * (total - apart) >= 2 * percent * total)
+            yield pa.RecordBatch.from_arrays([batch.column("b_x").filter(kept), batch.column("b_y").filter(kept)], names=["a", "b"])
+
+    return pairs.select("b_x", "n_x", "slots_x", "b_y", "n_y", "slots_y").mapInArrow(check, "a long, b long")
 
 
 def _remaining_pairs(stars: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -157,7 +182,9 @@ def _remaining_pairs(stars: DataFrame, components: DataFrame, percent: int) -> D
     t = F.lit(percent)
     names = components.select(F.col("node").alias("b"), "component")
     members = stars.join(names, "b", "left").withColumn("component", F.coalesce("component", "b"))
-    members = members.select("a", "b", "n", "shared", "linked", "component", "own")
+    among = members.groupBy("a").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("classes"))
+    members = members.join(among.where("lo < hi").select("a", "classes"), "a")
+    members = stored(members.select("a", "b", "n", "shared", "linked", "component", "own", "slots", "classes"), "open")
 
     def sides(df: DataFrame, keys: list[str]) -> DataFrame:
         x, y = (df.select(*keys, *(F.col(c).alias(f"{c}_{s}") for c in df.columns if c not in keys)) for s in "xy")
@@ -167,19 +194,24 @@ def _remaining_pairs(stars: DataFrame, components: DataFrame, percent: int) -> D
         overlap = F.least("shared_x", "shared_y") + outside
         return (F.lit(100) + t) * overlap >= t * (F.col("n_x") + F.col("n_y"))
 
+    length = (100 * F.least("n_x", "n_y")) >= t * F.greatest("n_x", "n_y")
+    few = members.where(F.col("classes") <= FEW).drop("own", "classes", "linked")
+    left_x, left_y = (F.col(f"n_{s}") - F.col(f"shared_{s}") for s in "xy")
+    near = sides(few, ["a"]).where("b_x < b_y").where(length & may_link(F.least(left_x, left_y)))
+
+    many = members.where(F.col("classes") > FEW).drop("classes")
     # Enough in common with the leader alone: such sets lie almost wholly inside it.
-    inside = members.where(100 * F.col("shared") >= t * F.col("n")).drop("own")
+    inside = many.where(100 * F.col("shared") >= t * F.col("n")).drop("own")
     close = sides(inside, ["a"]).where(~F.col("linked_x") & may_link(F.lit(0)))
     # Or they meet on a shingle outside the leader.
-    outside = members.select("a", "b", "n", "shared", "component", F.posexplode("own").alias("pos", "shingle"))
+    outside = many.select("a", "b", "n", "shared", "component", F.posexplode("own").alias("pos", "shingle"))
     met = outside.groupBy("a", "shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
     met = met.where("lo < hi").select("a", "shingle")
     left_x, left_y = (F.col(f"n_{s}") - F.col(f"shared_{s}") - F.col(f"pos_{s}") for s in "xy")
     positional = F.least("pos_x", "pos_y") + F.least(left_x, left_y)
-    length = (100 * F.least("n_x", "n_y")) >= t * F.greatest("n_x", "n_y")
     apart = sides(outside.join(met, ["a", "shingle"]), ["a", "shingle"])
     apart = apart.where(F.col("b_x") < F.col("b_y")).where(length & may_link(positional))
-    pairs = close.select("b_x", "b_y").union(apart.select("b_x", "b_y"))
+    pairs = close.select("b_x", "b_y").union(apart.select("b_x", "b_y")).union(_pass_suffix_filter(near, percent))
     return pairs.select(F.least("b_x", "b_y").alias("a"), F.greatest("b_x", "b_y").alias("b")).distinct()
 
 
