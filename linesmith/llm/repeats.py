@@ -23,12 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.llm.storage import stored
-from linesmith.llm.wordhash import BASE, BASE_INVERSE, byte_table, mix, shingle_hashes, span_hashes, word_spans
+from linesmith.llm.wordhash import BASE, BASE_INVERSE, byte_table, mix, shingle_hashes, span_hashes, text_parts, word_spans
 
 WINDOW = 35
 SEED = 12
@@ -36,8 +35,6 @@ SEED = 12
 MOST_PIECES = 1024
 #: A shard is closed at the next seed when it holds this many words.
 SHARD_WORDS = 1 << 16
-#: Texts are hashed in batches of about this many bytes.
-BATCH_BYTES = 4 << 20
 
 AS_WRITTEN = (np.arange(256, dtype=np.uint8), byte_table()[1])
 #: What tells documents apart: hashes of the id and the text, since ids may repeat or be null.
@@ -120,18 +117,6 @@ def repeated_in(passages: list[list[bytes]], window: int) -> list[list[tuple[int
     return found
 
 
-def _parts(batches, column: int) -> Iterator[pa.RecordBatch]:
-    """``batches`` in slices of about BATCH_BYTES of text."""
-    for batch in batches:
-        sizes = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        done = 0
-        while done < batch.num_rows:
-            before = sizes[done - 1] if done else 0
-            upto = max(done + 1, int(np.searchsorted(sizes, before + BATCH_BYTES, "right")))
-            yield batch.slice(done, upto - done)
-            done = upto
-
-
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     """Where the first smallest value of every run of ``width`` values lies."""
     best, reach = np.arange(len(values)), 1
@@ -169,7 +154,7 @@ def cut_pieces(words: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.
 
 def _pieces(docs: DataFrame, window: int) -> DataFrame:
     def cut(batches):
-        for part in _parts(batches, 2):
+        for part in text_parts(batches, 2):
             data, starts, stops, offsets = word_spans(part.column(2), AS_WRITTEN)
             rows, *columns = cut_pieces(span_hashes(data, starts, stops), offsets, window)
             keys = [part.column(i).take(pa.array(rows)) for i in (0, 1)]
@@ -185,7 +170,7 @@ def _passages(wanted: DataFrame, window: int) -> DataFrame:
     names = ["seed", "piece", *KEY, "start", "passage"]
 
     def fetch(batches):
-        for part in _parts(batches, 2):
+        for part in text_parts(batches, 2):
             data, starts, stops, offsets = word_spans(part.column(2), AS_WRITTEN)
             rows = []
             for key, check, pieces, first in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(3).to_pylist(), offsets):
@@ -271,7 +256,7 @@ def without_repeats(docs: DataFrame, keep: list[str], window: int = WINDOW) -> D
     kept_type = row.schema["kept_columns"].dataType.simpleString()
 
     def cut_out(batches):
-        for part in _parts(batches, 1):
+        for part in text_parts(batches, 1):
             texts, totals, removed = [], [], []
             for text, found in zip(part.column(1).cast(pa.large_binary()).to_pylist(), part.column(2).to_pylist()):
                 words = (text or b"").split()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.llm.storage import stored
-from linesmith.llm.wordhash import byte_table, mix, word_hashes
+from linesmith.llm.wordhash import byte_table, mix, text_parts, word_hashes
 
 #: Words are runs of letters: ASCII punctuation and digits separate them, too.
 LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalpha()))
@@ -82,7 +82,7 @@ def _continuations(sample: DataFrame) -> DataFrame:
     levels = [f"level{i}" for i in range(len(OPENINGS) + 1)]
 
     def pairs(batches):
-        for batch in batches:
+        for batch in text_parts(batches, 0):
             *openings, (words, offsets) = _levels(batch.column(0))
             before = np.append(np.uint64(0), words[:-1])[: len(words)]
             before[offsets[:-1][offsets[:-1] < len(words)]] = 0
@@ -145,7 +145,7 @@ def scored_evidence(labelled: DataFrame, model: ToxicityModel) -> np.ndarray:
     """Rows (evidence, toxic) of a bounded labelled sample."""
 
     def score(batches):
-        for batch in batches:
+        for batch in text_parts(batches, 0):
             found = pa.array(evidence(model, batch.column(0)))
             yield pa.RecordBatch.from_arrays([found, batch.column(1)], names=["x", "y"])
 
@@ -205,7 +205,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> Da
 
     def score(batches):
         known = ToxicityModel(**shared.value)
-        for batch in batches:
+        for batch in text_parts(batches, 0):
             found = evidence(known, batch.column(0)) * known.slope + known.intercept
             found = 1 / (1 + np.exp(-np.clip(found, -500, 500)))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found)], names=out.names)

@@ -7,11 +7,16 @@ buffer and mixed.  Two different words share a hash with a chance of about 2**-6
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = b" \t\n\x0b\x0c\r"
 WINDOW = 1 << 17
+#: Texts are hashed in batches of about this many bytes, since hashes take several times their space.
+BATCH_BYTES = 4 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -27,6 +32,18 @@ def byte_table(separators: bytes = SPACES) -> tuple[np.ndarray, np.ndarray]:
 LOWER = byte_table()
 
 
+def text_parts(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """``batches`` in slices of about BATCH_BYTES of text in ``column``; a longer text is a slice of its own."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        done = 0
+        while done < batch.num_rows:
+            before = sizes[done - 1] if done else 0
+            upto = max(done + 1, int(np.searchsorted(sizes, before + BATCH_BYTES, "right")))
+            yield batch.slice(done, upto - done)
+            done = upto
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit values over the whole word (a bijection)."""
     x = x ^ (x >> np.uint64(33))
