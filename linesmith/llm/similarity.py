@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from linesmith.llm.components import connected_components
 from linesmith.llm.storage import stored
-from linesmith.llm.wordhash import shingle_hashes, sorted_distinct, word_hashes
+from linesmith.llm.wordhash import shingle_hashes, sorted_distinct, text_parts, word_hashes
 
 #: The most common shingles, up to this many, are known to every task for the rare-first order.
 COMMON_SHINGLES = 1 << 18
@@ -149,18 +149,30 @@ def _compared(pairs: DataFrame, texts: DataFrame, common, width: int, percent: i
                 shared = len(theirs) - len(own)
                 linked = 100 * shared >= percent * (len(mine) + len(own))
                 keys = _rare_first(own, common.value)[0][: _prefix_length(len(theirs), percent)]
-                rows.append((x, y, len(theirs), shared, linked, keys.view(np.int64), _slots(theirs)))
+                rows.append((x, y, len(theirs), shared, linked, keys.view(np.int64)))
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=["a", "b", "n", "shared", "linked", "own", "slots"]
+                    [pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=["a", "b", "n", "shared", "linked", "own"]
                 )
 
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.binary()]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64())]
     # Only texts in use are shuffled; few of them are leaders.
     a, b = (texts.select(F.col("class").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     a = a.join(pairs.select("a").distinct(), "a", "left_semi")
     rows = pairs.select("a", "b").join(b, "b").join(a, "a").select("a", "text_a", "b", "text_b")
-    return rows.mapInArrow(compare, "a long, b long, n long, shared long, linked boolean, own array<long>, slots binary")
+    return rows.mapInArrow(compare, "a long, b long, n long, shared long, linked boolean, own array<long>")
+
+
+def _sketches(texts: DataFrame, width: int) -> DataFrame:
+    """(class, n, slots) of ``texts`` (text, class): all that the suffix filter needs."""
+
+    def sketch(batches):
+        for part in text_parts(batches, 0):
+            sets = [(len(s), _slots(s)) for s in _sets(part.column(0), width)]
+            n, slots = zip(*sets)
+            yield pa.RecordBatch.from_arrays([part.column(1), pa.array(n, pa.int64()), pa.array(slots)], names=["class", "n", "slots"])
+
+    return texts.select("text", "class").mapInArrow(sketch, "class long, n long, slots binary")
 
 
 def _pass_suffix_filter(pairs: DataFrame, percent: int) -> DataFrame:
@@ -177,14 +189,16 @@ def _pass_suffix_filter(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.select("b_x", "n_x", "slots_x", "b_y", "n_y", "slots_y").mapInArrow(check, "a long, b long")
 
 
-def _remaining_pairs(stars: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs that the comparisons with leaders leave open: different components, and an overlap that may suffice."""
+def _remaining_pairs(pairs: DataFrame, stars: DataFrame, sketches: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs that the comparisons with leaders leave open: different components, and an overlap that may suffice.
+
+    ``pairs`` (a, b, classes) holds every leader a with its classes b, and ``stars`` the compared ones.
+    """
     t = F.lit(percent)
     names = components.select(F.col("node").alias("b"), "component")
-    members = stars.join(names, "b", "left").withColumn("component", F.coalesce("component", "b"))
-    among = members.groupBy("a").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("classes"))
-    members = members.join(among.where("lo < hi").select("a", "classes"), "a")
-    members = stored(members.select("a", "b", "n", "shared", "linked", "component", "own", "slots", "classes"), "open")
+    members = pairs.join(names, "b", "left").withColumn("component", F.coalesce("component", "b"))
+    among = members.groupBy("a").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    members = stored(members.join(among.where("lo < hi").select("a"), "a"), "open")
 
     def sides(df: DataFrame, keys: list[str]) -> DataFrame:
         x, y = (df.select(*keys, *(F.col(c).alias(f"{c}_{s}") for c in df.columns if c not in keys)) for s in "xy")
@@ -195,11 +209,10 @@ def _remaining_pairs(stars: DataFrame, components: DataFrame, percent: int) -> D
         return (F.lit(100) + t) * overlap >= t * (F.col("n_x") + F.col("n_y"))
 
     length = (100 * F.least("n_x", "n_y")) >= t * F.greatest("n_x", "n_y")
-    few = members.where(F.col("classes") <= FEW).drop("own", "classes", "linked")
-    left_x, left_y = (F.col(f"n_{s}") - F.col(f"shared_{s}") for s in "xy")
-    near = sides(few, ["a"]).where("b_x < b_y").where(length & may_link(F.least(left_x, left_y)))
+    few = members.where(F.col("classes") <= FEW).drop("classes").join(sketches.withColumnRenamed("class", "b"), "b")
+    near = sides(few, ["a"]).where("b_x < b_y").where(length)
 
-    many = members.where(F.col("classes") > FEW).drop("classes")
+    many = stars.join(members.where(F.col("classes") > FEW).drop("classes"), ["a", "b"])
     # Enough in common with the leader alone: such sets lie almost wholly inside it.
     inside = many.where(100 * F.col("shared") >= t * F.col("n")).drop("own")
     close = sides(inside, ["a"]).where(~F.col("linked_x") & may_link(F.lit(0)))
@@ -266,10 +279,17 @@ def similarity_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     # Grouping by the join's key as well needs no further shuffle of the texts.
     texts = stored(texts.groupBy("row_key", "class").agg(F.first("text").alias("text")).drop("row_key"), "texts")
 
-    stars = stored(_compared(pairs, texts, common, width, percent), "stars")
+    # Texts are compared where the suffix filter leaves room for a link, and with leaders of many classes.
+    sketches = stored(_sketches(texts, width), "sketches")
+    pairs = stored(pairs.join(pairs.groupBy("a").agg(F.count("*").alias("classes")), "a"), "pairs")
+    x, y = (sketches.select(F.col("class").alias(f"b_{s}"), F.col("n").alias(f"n_{s}"), F.col("slots").alias(f"slots_{s}")) for s in "xy")
+    few = pairs.where(F.col("classes") <= FEW).select(F.col("a").alias("b_x"), F.col("b").alias("b_y"))
+    likely = _pass_suffix_filter(few.join(x, "b_x").join(y, "b_y"), percent)
+    likely = stored(likely.union(pairs.where(F.col("classes") > FEW).select("a", "b")), "likely")
+    stars = stored(_compared(likely, texts, common, width, percent), "stars")
     links = stars.where("linked").select("a", "b")
     components = connected_components(links)
-    remaining = stored(_remaining_pairs(stars, components, percent), "remaining")
+    remaining = stored(_remaining_pairs(pairs, stars, sketches, components, percent), "remaining")
     more = _compared(remaining, texts, common, width, percent)
     more = stored(more.where("linked").select("a", "b"), "links")
     if not more.isEmpty():
