@@ -240,3 +240,40 @@ def word_count_merge_totals_job(spark: SparkSession, tables_dir: str, totals_pat
     from linesmith.plans.text import word_count_merge_totals
 
     write_table(word_count_merge_totals(spark, tables_dir), totals_path)
+
+
+def word_index_job(spark: SparkSession, tables_dir: str, output_path: str) -> None:
+    """Write the index of ``text_lines`` sorted by word, so that :func:`find_word` reads only the blocks that may hold it."""
+    from linesmith.plans.discovery import word_index
+
+    write_table(word_index(spark, tables_dir).orderBy("word", "file_path"), output_path)
+
+
+def find_word(spark: SparkSession, index_path: str, word: str) -> DataFrame:
+    """``word, file_path, offsets`` of one word in an index that :func:`word_index_job` wrote."""
+    return spark.read.parquet(index_path).where(F.col("word") == word)
+
+
+def principal_components_job(spark: SparkSession, tables_dir: str, components_path: str, output_path: str) -> None:
+    """Write means and directions to ``components_path``, and each row's first two coordinates (``row_id, component1, component2``)."""
+    from linesmith.operators import structure
+    from linesmith.plans.structure import WIDTH, usual_rows
+
+    rows = usual_rows(spark, tables_dir)
+    write_table(structure.principal_components(rows, WIDTH).table(spark), components_path)
+    reduce_rows_job(rows, components_path, output_path)
+
+
+def reduce_rows_job(rows: DataFrame, components_path: str, output_path: str) -> None:
+    """Reduce ``rows`` (``features`` and other columns) by the directions that :func:`principal_components_job` saved."""
+    from linesmith.operators import structure
+
+    saved = structure.read_components(rows.sparkSession.read.parquet(components_path))
+    write_table(structure.reduce_rows(rows, saved), output_path)
+
+
+def cluster_rows_job(spark: SparkSession, tables_dir: str, output_path: str) -> None:
+    """Write ``row_id, cluster`` of every row that takes part."""
+    from linesmith.plans.structure import clustered
+
+    write_table(clustered(spark, tables_dir)[0], output_path)
