@@ -56,6 +56,16 @@ def test_overlapping_and_missing_mentions(spark):
     assert phrases.collocations(texts.limit(0)).collect() == []
 
 
+def test_runs_that_are_no_phrase_are_left_out_early(spark, monkeypatch):
+    listed = spark.createDataFrame([(["w1", "w2"],), (["w7"],)], "tokens array<string>")
+    texts = spark.createDataFrame([("f", " ".join(f"w{i}" for i in range(500)))], "file_path string, line string")
+    assert sorted(map(tuple, phrases.likely_phrases(listed, texts).collect())) == [("f", "w1 w2"), ("f", "w7")]
+    # With a crowded filter more runs pass, and the counts stay exact.
+    monkeypatch.setattr(phrases, "FILTER_BITS", 6)
+    lines = spark.createDataFrame([("W1  w2",), ("w7",), ("w2 w1",)], "line string")
+    assert {tuple(r) for r in phrases.phrase_mentions(lines, texts).collect()} == {("w1 w2", 1, 1), ("w7", 1, 1), ("w2 w1", 0, 0)}
+
+
 def slips(word, letters):
     """All strings one slip away."""
     cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
