@@ -260,3 +260,10 @@ def test_long_quoted_label_and_long_line(spark):
     assert got == [label, f'{label}"{label}']
     lines = spark.createDataFrame([("s", "w " * 20_000), ("s", ""), ("s", None)], "source string, line string")
     assert tuple(W.line_token_stats(lines).first()) == ("s", 3, 1, 20_000, 1, 20_000)
+
+
+def test_repeated_rows_count_each_time_in_word_frequency(spark):
+    rows = [("f", 1, "b a b"), ("f", 1, "b a b"), ("g", 2, "B a"), ("h", 3, "  b ")]
+    lines = spark.createDataFrame(rows, "file_path string, line_id long, line string")
+    got = {tuple(r) for r in W.word_file_frequency(lines).collect()}
+    assert got == {("a", 2, 3, 3), ("b", 2, 3, 5), ("B", 1, 1, 1)}
