@@ -49,10 +49,11 @@ FILTER_BITS = 1 << 20
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """Each text's distinct shingle hashes, sorted."""
-    words, offsets = word_hashes(texts)
-    for lo, hi in zip(offsets, offsets[1:]):
-        yield sorted_distinct(shingle_hashes(words[lo:hi], width))
+    """Each text's distinct shingle hashes, sorted; texts are hashed a few MB at a time."""
+    for part in text_parts([pa.RecordBatch.from_arrays([texts], names=["text"])], 0):
+        words, offsets = word_hashes(part.column(0))
+        for lo, hi in zip(offsets, offsets[1:]):
+            yield sorted_distinct(shingle_hashes(words[lo:hi], width))
 
 
 def _set_hash(shingles: np.ndarray) -> int:
@@ -112,21 +113,24 @@ def _prefixes(docs: DataFrame, common, width: int, percent: int) -> DataFrame:
 
     def prefixes(batches):
         for batch in batches:
-            done, rows = set(), []
-            for shingles in _sets(batch.column(2), width):
-                name = _set_hash(shingles) if len(shingles) else None
-                if name is None or name in done:
-                    continue
-                done.add(name)
-                keys, counts = _rare_first(shingles, common.value)
-                p = _prefix_length(len(keys), percent)
-                rows.append((keys[:p], np.full(p, name), np.full(p, len(keys)), counts[:p] > 0))
-            if rows:
-                keys, classes, n, known = (np.concatenate(x) for x in zip(*rows))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(classes), pa.array(n), pa.array(known)],
-                    names=["shingle", "class", "n", "known"],
-                )
+            done = set()
+            # Few prefixes are held at a time, however many long texts come together.
+            for part in text_parts([batch], 2):
+                rows = []
+                for shingles in _sets(part.column(2), width):
+                    name = _set_hash(shingles) if len(shingles) else None
+                    if name is None or name in done:
+                        continue
+                    done.add(name)
+                    keys, counts = _rare_first(shingles, common.value)
+                    p = _prefix_length(len(keys), percent)
+                    rows.append((keys[:p], np.full(p, name), np.full(p, len(keys)), counts[:p] > 0))
+                if rows:
+                    keys, classes, n, known = (np.concatenate(x) for x in zip(*rows))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys.view(np.int64)), pa.array(classes), pa.array(n), pa.array(known)],
+                        names=["shingle", "class", "n", "known"],
+                    )
 
     return docs.mapInArrow(prefixes, "shingle long, class long, n long, known boolean")
 
