@@ -10,8 +10,8 @@ How the join works:
    Only classes are compared.
 2. Shingles are ordered rare first.  Two sets that link share one of their first
    ``n - ceil(t * n) + 1`` shingles, so classes meet on those alone.
-3. All classes of similar size that meet on a shingle are compared once with one of them, the
-   leader: the class with the fewest shingles of its own, usually the original of a
+3. Two classes that alone meet on a shingle are a pair.  Where more of similar size meet, all are
+   compared once with one of them, the leader: the class with the fewest shingles of its own, usually the original of a
    family of copies.  Comparing everyone with everyone would grow with the square
    of the family.
 4. Two classes x and y compared with leader L overlap by at most
@@ -19,7 +19,7 @@ How the join works:
    components that pass this bound, the length filter, the positional filter
    outside L and the suffix filter are compared as well.  No other pair can link, so the components are
    exact.  Leaders whose classes already form one component leave nothing open.
-5. The suffix filter needs no texts: it deals the shingles of a set into ``SLOTS`` slots by hash.  Where the counts
+5. The suffix filter needs no texts, so only those of pairs that pass it are moved: it deals the shingles of a set into ``SLOTS`` slots by hash.  Where the counts
    of two sets differ by d in all, at least d shingles belong to only one of them.
 """
 
@@ -167,16 +167,24 @@ def _compared(pairs: DataFrame, texts: DataFrame, common, width: int, percent: i
     return rows.mapInArrow(compare, "a long, b long, n long, shared long, linked boolean, own array<long>")
 
 
-def _sketches(texts: DataFrame, width: int) -> DataFrame:
-    """(class, n, slots) of ``texts`` (text, class): all that the suffix filter needs."""
+def _sketches(docs: DataFrame, width: int) -> DataFrame:
+    """(row_key, n, slots) of ``docs`` (text, row_key): all that the suffix filter needs."""
 
     def sketch(batches):
         for part in text_parts(batches, 0):
             sets = [(len(s), _slots(s)) for s in _sets(part.column(0), width)]
             n, slots = zip(*sets)
-            yield pa.RecordBatch.from_arrays([part.column(1), pa.array(n, pa.int64()), pa.array(slots)], names=["class", "n", "slots"])
+            yield pa.RecordBatch.from_arrays([part.column(1), pa.array(n, pa.int64()), pa.array(slots)], names=["row_key", "n", "slots"])
 
-    return texts.select("text", "class").mapInArrow(sketch, "class long, n long, slots binary")
+    return docs.select("text", "row_key").mapInArrow(sketch, "row_key long, n long, slots binary")
+
+
+def _texts(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(class, text) of the classes in ``pairs`` (a, b); ``rows`` (class, row_key) names a row of each."""
+    used = stored(rows.join(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class"), "used")
+    found = docs.where(_maybe_among(used, "row_key")).join(used, "row_key")
+    # Grouping by the join's key as well needs no further shuffle of the texts.
+    return stored(found.groupBy("row_key", "class").agg(F.first("text").alias("text")).drop("row_key"), "texts")
 
 
 def _pass_suffix_filter(pairs: DataFrame, percent: int) -> DataFrame:
@@ -260,41 +268,44 @@ def similarity_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     # Whether a shingle is shared is known for the common ones, so no long list of classes is gathered
     # here: each of their classes is a group of its own.
     entries = entries.withColumn("group", F.when(F.col("known"), F.col("class")))
-    entries = entries.selectExpr(
-        "*", "min(class) over (partition by shingle, group) lo", "max(class) over (partition by shingle, group) hi"
-    )
-    kept = entries.where("known or lo < hi").dropDuplicates(["shingle", "group", "class"])
-    entries = stored(kept.select("shingle", "class", "n"), "entries")
+    holders = "over (partition by shingle, group)"
+    entries = entries.selectExpr("*", *(f"{x} {holders} {y}" for x, y in (("min(class)", "lo"), ("max(class)", "hi"), ("min(n)", "least"), ("max(n)", "most"))))
+    entries = entries.where("known or lo < hi").selectExpr("*", f"max(known or class not in (lo, hi)) {holders} many")
+    # Most shared shingles have two classes, which are a pair already; the others are needed to find a leader.
+    partner = F.when(~F.col("many") & (F.col("class") == F.col("lo")) & (100 * F.col("least") >= percent * F.col("most")), F.col("hi"))
+    kept = entries.dropDuplicates(["shingle", "group", "class"])
+    entries = stored(kept.select(F.when(F.col("many"), F.col("shingle")).alias("shingle"), "class", "n", partner.alias("partner")), "entries")
+    couples = entries.where("partner is not null").select(F.col("class").alias("a"), F.col("partner").alias("b")).distinct()
 
     # The more of its prefix others share, the more central a class is.
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     classes = entries.groupBy("class", "n").agg((F.count("*") / F.first(prefix)).alias("central"))
+    entries = entries.where("shingle is not null").drop("partner")
     # Sets that link differ in size by at most one step, so each step meets the next one only.
     step = F.floor(F.log("n") / (1.01 * math.log(100 / min(percent, 99)))).cast("int")
-    sized = entries.withColumn("step", F.explode(F.array(step, step + 1)))
-    leaders = sized.join(classes, ["class", "n"]).groupBy("shingle", "step")
+    steps = F.explode(F.array(step, step + 1))
+    leaders = entries.join(classes, ["class", "n"]).withColumn("step", steps).groupBy("shingle", "step")
     leaders = leaders.agg(F.max(F.struct("central", "class")).getField("class").alias("a"))
-    pairs = sized.join(leaders, ["shingle", "step"]).where("a != class").select("a", F.col("class").alias("b"))
+    pairs = entries.withColumn("step", steps).join(leaders, ["shingle", "step"]).where("a != class").select("a", F.col("class").alias("b"))
     pairs = stored(pairs.distinct(), "pairs")
-
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    rows = profiles.join(compared, "class", "left_semi").groupBy("class").agg(F.min("row_key").alias("row_key"))
-    texts = docs.where(_maybe_among(rows, "row_key")).join(rows, "row_key")
-    # Grouping by the join's key as well needs no further shuffle of the texts.
-    texts = stored(texts.groupBy("row_key", "class").agg(F.first("text").alias("text")).drop("row_key"), "texts")
-
-    # Texts are compared where the suffix filter leaves room for a link, and with leaders of many classes.
-    sketches = stored(_sketches(texts, width), "sketches")
     pairs = stored(pairs.join(pairs.groupBy("a").agg(F.count("*").alias("classes")), "a"), "pairs")
+    few = pairs.where(F.col("classes") <= FEW).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    few = stored(few.union(couples).distinct(), "few")
+
+    # Texts stay where they are until the suffix filter leaves room for a link, or a leader has many classes.
+    met = pairs.select("a", "b").union(few).select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    rows = stored(profiles.join(met, "class", "left_semi").groupBy("class").agg(F.min("row_key").alias("row_key")), "rows")
+    sketches = _sketches(docs.where(_maybe_among(rows, "row_key")), width).join(rows, "row_key").groupBy("row_key", "class")
+    sketches = stored(sketches.agg(F.first("n").alias("n"), F.first("slots").alias("slots")).drop("row_key"), "sketches")
     x, y = (sketches.select(F.col("class").alias(f"b_{s}"), F.col("n").alias(f"n_{s}"), F.col("slots").alias(f"slots_{s}")) for s in "xy")
-    few = pairs.where(F.col("classes") <= FEW).select(F.col("a").alias("b_x"), F.col("b").alias("b_y"))
+    few = few.toDF("b_x", "b_y")
     likely = _pass_suffix_filter(few.join(x, "b_x").join(y, "b_y"), percent)
     likely = stored(likely.union(pairs.where(F.col("classes") > FEW).select("a", "b")), "likely")
-    stars = stored(_compared(likely, texts, common, width, percent), "stars")
+    stars = stored(_compared(likely, _texts(docs, rows, likely), common, width, percent), "stars")
     links = stars.where("linked").select("a", "b")
     components = connected_components(links)
     remaining = stored(_remaining_pairs(pairs, stars, sketches, components, percent), "remaining")
-    more = _compared(remaining, texts, common, width, percent)
+    more = _compared(remaining, _texts(docs, rows, remaining), common, width, percent)
     more = stored(more.where("linked").select("a", "b"), "links")
     if not more.isEmpty():
         components = connected_components(components.toDF("a", "b").union(more))

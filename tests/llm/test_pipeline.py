@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from linesmith.llm import similarity
+from linesmith.llm.storage import stored
 
 CLASHING = ["toxicity", "kept_row", "kept", "n_words", "size", "copies", "copy", "other_columns"]
 
@@ -58,3 +59,21 @@ def test_classes_left_open_by_leaders(spark, monkeypatch, few):
                 old, new = max(name[i], name[j]), min(name[i], name[j])
                 name = [new if n == old else n for n in name]
     assert {r.doc_id: r.component_id for r in similarity.similar_documents(docs).collect()} == dict(enumerate(name))
+
+
+def test_only_texts_that_may_link_are_moved(spark, monkeypatch):
+    """Made-up documents: pairs share half of their words, too few for a link, and two are near copies."""
+    moved = []
+
+    def noted(df, name):
+        out = stored(df, name)
+        if name == "texts":
+            moved.append(out.count())
+        return out
+
+    monkeypatch.setattr(similarity, "stored", noted)
+    texts = [" ".join([f"own{d}x{i}" for i in range(80)] + [f"shared{d % 15}x{i}" for i in range(80)]) for d in range(30)]
+    texts.append(texts[0] + " more")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(2, "doc_id")
+    assert {r.doc_id: r.component_id for r in similarity.similar_documents(docs).collect()} == {**{i: i for i in range(30)}, 30: 0}
+    assert sum(moved) == 2
