@@ -38,7 +38,7 @@ LONGEST_UNIT = 64
 #: characters and non-ASCII bytes, which may be letters as well as punctuation.
 PIECES = np.array([0 if chr(b) == "'" or not 32 < b < 127 else 1 if chr(b).isalnum() else 2 for b in range(256)], np.uint8)
 #: Texts are tokenized in batches of about this many bytes.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 #: A task starts its table of known pieces anew when these hold more token ids than this.
 KNOWN_IDS = 1 << 22
 #: Windows are settled whenever about this many tokens wait.

@@ -80,6 +80,15 @@ def _rare_first(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray]) ->
     return shingles[order], counts[order]
 
 
+def _repeated(sets: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that several of ``sets`` hold, and how many do; empties ``sets``, so that few copies are in memory."""
+    shingles = np.concatenate(list(sets.values()))
+    sets.clear()
+    shingles.sort()
+    again, more = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
+    return again, more.astype(np.int64) + 1
+
+
 def _profiles(docs: DataFrame, width: int) -> DataFrame:
     """A row (doc_id, row_key, n, class) per document, and (shingle, seen) per shingle that several classes of a batch hold."""
 
@@ -97,12 +106,9 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
                 names=names,
             )
             if distinct:
-                shingles, seen = np.unique(np.concatenate(list(distinct.values())), return_counts=True)
-                shingles, seen = shingles[seen > 1].view(np.int64), seen[seen > 1]
+                shingles, seen = _repeated(distinct)
                 none = pa.nulls(len(seen), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [none, none, none, none, pa.array(shingles), pa.array(seen.astype(np.int64))], names=names
-                )
+                yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(shingles.view(np.int64)), pa.array(seen)], names=names)
 
     names = ["doc_id", "row_key", "n", "class", "shingle", "seen"]
     return docs.mapInArrow(profile, ", ".join(f"{x} long" for x in names))
@@ -139,7 +145,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, common, width: int, percent: i
     """Each pair (a, b) of classes with its overlap, whether it links, and the prefix of b outside a."""
 
     def compare(batches):
-        for batch in batches:
+        for batch in text_parts(batches, 3):
             left, right, rows = {}, {}, []
             a, b = batch.column(0).to_pylist(), batch.column(2).to_pylist()
             for held, names, column in ((left, a, 1), (right, b, 3)):
@@ -334,11 +340,15 @@ def without_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Rows without words belong to no group and all stay.
     """
-    groups = similarity_groups(docs, width, percent).where("component is not null")
+    groups = stored(similarity_groups(docs, width, percent).where("component is not null"), "groups")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).getField("row_key").alias("kept_row")
-    chosen = groups.groupBy("component").agg(first).select("kept_row")
-    key = F.xxhash64("doc_id", "text")
+    chosen = groups.groupBy("component").agg(first)
+    # All rows stay but those of groups that are not the chosen one; rows that are wholly alike share a key, and one is enough.
+    doubtful = groups.join(chosen, "component").groupBy("row_key").agg(F.count("*").alias("rows"), F.max(F.expr("row_key = kept_row")).alias("chosen"))
+    doubtful = stored(doubtful.where("rows > 1 or not chosen").select(F.col("row_key").alias("kept_row"), "chosen"), "doubtful")
     has_words = F.coalesce(F.col("text").rlike("[^ \\t\\n\\x0B\\f\\r]"), F.lit(False))
-    # Rows that are wholly alike share a key, and one of them is enough.
-    kept = docs.where(has_words).withColumn("kept_row", key).join(chosen, "kept_row", "left_semi").dropDuplicates(["kept_row"])
-    return kept.select(docs.columns).union(docs.where(~has_words))
+    keyed = docs.withColumn("kept_row", F.xxhash64("doc_id", "text"))
+    # Only texts that may be left out are moved.
+    unsure = has_words & _maybe_among(doubtful, "kept_row")
+    kept = keyed.where(unsure).join(doubtful, "kept_row", "left").where(F.coalesce("chosen", F.lit(True))).dropDuplicates(["kept_row"])
+    return kept.select(docs.columns).union(keyed.where(~unsure).select(docs.columns))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 SPACES = b" \t\n\x0b\x0c\r"
 WINDOW = 1 << 17
 #: Texts are hashed in batches of about this many bytes, since hashes take several times their space.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 

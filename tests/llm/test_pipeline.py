@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -77,3 +79,20 @@ def test_only_texts_that_may_link_are_moved(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(2, "doc_id")
     assert {r.doc_id: r.component_id for r in similarity.similar_documents(docs).collect()} == {**{i: i for i in range(30)}, 30: 0}
     assert sum(moved) == 2
+
+
+def test_profiles_hold_few_copies_of_the_shingles():
+    class Table:
+        def mapInArrow(self, function, schema):
+            return function
+
+    texts = [" ".join(f"w{d % 300}x{i}" for i in range(900 + d // 300)) for d in range(600)]
+    ids = pa.array(range(600))
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(texts)], names=["doc_id", "row_key", "text"])
+    profile = similarity._profiles(Table(), 5)
+    tracemalloc.start()
+    profiles, repeated = profile([batch])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert profiles.num_rows == 600 and repeated.column(5).to_pylist() == [2] * 300 * 896
+    assert peak < 6 * 8 * sum(profiles.column(2).to_pylist())
