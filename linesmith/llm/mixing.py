@@ -64,7 +64,7 @@ def _multipliers(sizes: DataFrame, sources: pd.DataFrame) -> np.ndarray:
     for _ in range(MAX_STEPS):
         if full.all():
             break
-        state = pd.DataFrame({"source_id": sources["source_id"], "multiplier": now})[~full]
+        state = pa.table({"source_id": sources["source_id"][~full], "multiplier": now[~full]})
         tilt = F.greatest(F.lit(-500.0), F.least(F.lit(500.0), F.col("multiplier") * F.col("size")))
         rate = F.lit(float(MAX_COPIES)) / (1 + (MAX_COPIES - 1) * F.exp(-tilt))
         taken = F.col("n") * F.col("size") * rate
@@ -169,12 +169,10 @@ def mix_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
     sources = sources.iloc[sorted(range(len(sources)), key=lambda i: (sources["source"][i] is None, sources["source"][i] or ""))]
     sources = sources.reset_index(drop=True).assign(source_id=np.arange(len(sources), dtype=np.int64))
     sources["target"] = source_targets(sources["source_size"].to_numpy(), np.arange(len(sources)) % 3 + 1)
-    names = spark.createDataFrame(
-        list(zip(sources["source"], *(sources[c].tolist() for c in ("source_id", "source_size", "target")))),
-        "source string, source_id long, source_size long, target double",
-    )
+    # An Arrow table becomes part of the plan, while a list of rows would start Python processes on the executors.
+    names = pa.table({"named": pa.array(sources["source"].tolist(), pa.string())} | {c: sources[c] for c in ("source_id", "source_size", "target")})
+    named = spark.createDataFrame(names, "named string, source_id long, source_size long, target double")
     by_source = F.col("source").eqNullSafe(F.col("named"))
-    named = names.withColumnRenamed("source", "named")
     sizes = stored(counted.join(named, by_source).select("source_id", "size", "n"), "sizes")
     copies = stored(_copies(sizes, _multipliers(sizes, sources)), "copies")
 

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from linesmith.llm.wordhash import span_hashes, word_spans
+from linesmith.llm.wordhash import give_back_memory, span_hashes, word_spans
 
 LENGTH = 4096
 #: The token after every document.
@@ -219,6 +219,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, w
                     if (out := settle(False)) is not None:
                         yield out
                     held = sum(len(w[3]) for w in waiting)
+            give_back_memory()
         if waiting:
             yield settle(True)
 

@@ -32,6 +32,11 @@ def byte_table(separators: bytes = SPACES) -> tuple[np.ndarray, np.ndarray]:
 LOWER = byte_table()
 
 
+def give_back_memory() -> None:
+    """Returns what Arrow keeps of freed buffers to the system, since idle Python processes stay beside the tasks of later steps."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_parts(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
     """``batches`` in slices of about BATCH_BYTES of text in ``column``; a longer text is a slice of its own."""
     for batch in batches:
@@ -42,6 +47,7 @@ def text_parts(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.Re
             upto = max(done + 1, int(np.searchsorted(sizes, before + BATCH_BYTES, "right")))
             yield batch.slice(done, upto - done)
             done = upto
+        give_back_memory()
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -147,6 +147,13 @@ def test_mix_places_all_extra_copies_of_repeated_rows(spark):
     assert ((by.taken - by.target).abs() <= 3).all()
 
 
+def test_figures_per_source_start_no_python_process(spark, capsys):
+    docs = spark.range(40).selectExpr("id AS doc_id", "repeat('word ', int(id)) AS text", "string(id % 2) AS source")
+    mixing.mix_documents(docs, ["doc_id"]).explain()
+    plan = capsys.readouterr().out
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
+
+
 def test_targets_are_shared_again_when_a_source_is_full():
     assert mixing.source_targets(np.array([10, 100, 100]), np.array([3, 1, 2])).round(6).tolist() == [30, 60, 120]
 
