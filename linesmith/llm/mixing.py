@@ -11,8 +11,9 @@ whose rounding errors cancel within a source.
 
 from __future__ import annotations
 
+from typing import TYPE_CHECKING
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from linesmith.llm.quality import words
 from linesmith.llm.storage import stored
 
+if TYPE_CHECKING:
+    import pandas as pd
+
 #: No document is taken more often than this.
 MAX_COPIES = 3
 #: Documents of one source and size are counted in groups of about this many to find the last one with an extra copy.

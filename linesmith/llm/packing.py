@@ -12,20 +12,20 @@ a partition go to sequences whose lengths are powers of two, which need no paddi
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from linesmith.llm.wordhash import give_back_memory, span_hashes, word_spans
+from linesmith.llm.wordhash import span_hashes, text_parts, word_spans
 
 LENGTH = 4096
 #: The token after every document.
@@ -53,6 +53,8 @@ class StreamTokenizer:
     """
 
     def __init__(self, path: str):
+        # A task has one core; threads beside it would each keep memory of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         with open(path, encoding="utf-8") as file:
             self._tokenizer = Tokenizer.from_str(file.read())
         stops = [i for word, i in self._tokenizer.get_vocab().items() if word.endswith("</w>") and set(word[:-4]) & set(".!?")]
@@ -94,13 +96,17 @@ class StreamTokenizer:
 
     def _batch_ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         data, starts, stops, offsets = word_spans(texts, kinds=PIECES)
-        back, distinct = pd.factorize(span_hashes(data, starts, stops))
+        coded = pc.dictionary_encode(pa.array(span_hashes(data, starts, stops)))
+        back, distinct = coded.indices.to_numpy(), coded.dictionary.to_numpy()
         first = np.empty(len(distinct), np.int64)
         first[back] = np.arange(len(back))
         raw = data.tobytes()
         if len(self._ids) > KNOWN_IDS:
             self._forget()
-        new = np.flatnonzero(np.searchsorted(self._known, distinct) == np.searchsorted(self._known, distinct, side="right"))
+        at = np.searchsorted(self._known, distinct)
+        unknown = at == len(self._known)
+        unknown[~unknown] = self._known[at[~unknown]] != distinct[~unknown]
+        new = np.flatnonzero(unknown)
         self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), stops[first[new]].tolist())])
         at = np.searchsorted(self._known, distinct)
         begins, sizes, flat = self._begins[at], self._sizes[at], self._ids
@@ -196,8 +202,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, w
                     offset = low - (window if rows and rows[-1][5] == sequence else low)
                     if not offset:
                         window = low
-                    part = own[a:b]
-                    rows.append((name, start + a, b - a, zlib.crc32(part.astype("<u4").tobytes()), total, sequence, offset, part)[: len(names)])
+                    rows.append((name, start + a, b - a, zlib.crc32(own[a:b].astype("<u4").tobytes()), total, sequence, offset))
                     low += b - a
                     doc += b == len(own)
                 sequence += 1
@@ -207,11 +212,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, w
                 used = low - int(begins[doc])
                 left[0] = (name, start + used, total, own[used:])
             waiting = left
-            kinds = [pa.int64()] * 7 + [pa.list_(pa.int32())] * with_ids
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+            columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+            if with_ids:
+                # The pieces follow one another in the stream.
+                places = np.cumsum([0, *(r[2] for r in rows)], dtype=np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(places), pa.array(ids[:low].astype(np.int32))))
+            return pa.RecordBatch.from_arrays(columns, names=names)
 
         held = 0
-        for batch in batches:
+        for batch in text_parts(batches, 1):
             for name, ids in zip(batch.column(0).to_pylist(), tokenizer.ids(batch.column(1))):
                 waiting.append((name, 0, len(ids), ids))
                 held += len(ids)
@@ -219,7 +228,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, w
                     if (out := settle(False)) is not None:
                         yield out
                     held = sum(len(w[3]) for w in waiting)
-            give_back_memory()
         if waiting:
             yield settle(True)
 

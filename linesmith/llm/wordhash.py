@@ -7,6 +7,7 @@ buffer and mixed.  Two different words share a hash with a chance of about 2**-6
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,8 +34,11 @@ LOWER = byte_table()
 
 
 def give_back_memory() -> None:
-    """Returns what Arrow keeps of freed buffers to the system, since idle Python processes stay beside the tasks of later steps."""
+    """Returns freed buffers to the system, since idle Python processes stay beside the tasks of later steps."""
     pa.default_memory_pool().release_unused()
+    # The C library keeps freed memory, too; only glibc has, and needs, this call.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def text_parts(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:

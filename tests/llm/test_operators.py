@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from linesmith.llm import chat, language_model, mixing, packing, quality, sharding, similarity, toxicity, urls, vectors
+from linesmith.llm import chat, language_model, mixing, packing, quality, sharding, similarity, toxicity, urls, vectors, wordhash
 
 WORDS = ["ri", "vo", "ten", "mar", "sul", "pe", "dan", "lor", "qua", "zim", "hol", "bex"]
 
@@ -154,6 +154,20 @@ def test_figures_per_source_start_no_python_process(spark, capsys):
     assert "LocalTableScan" in plan and "ExistingRDD" not in plan
 
 
+def test_freed_memory_goes_back_to_the_system():
+    def resident():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    blocks = [b"x" * 5000 + bytes([i % 256]) for i in range(40_000)]
+    # The last block keeps the C library from shrinking its heap by itself.
+    last = blocks.pop()
+    del blocks
+    before = resident()
+    wordhash.give_back_memory()
+    assert last and before - resident() > 150
+
+
 def test_targets_are_shared_again_when_a_source_is_full():
     assert mixing.source_targets(np.array([10, 100, 100]), np.array([3, 1, 2])).round(6).tolist() == [30, 60, 120]
 
